@@ -50,20 +50,35 @@ def decode_symbol(symbol: Column) -> Column:
 
     ``unparsed_tokens`` is the '|'-joined leftovers or null; ``decode_warning``
     holds the structural warnings only (empty symbol, too few segments,
-    leftover tokens), or null.
+    leftover tokens), or null.  Prefer :func:`with_decoded_symbol` on a
+    DataFrame: it computes the token array once per row.
     """
+    return _fields(_tokens(symbol), _line_position(_rest(_tokens(symbol))))
+
+
+def _tokens(symbol: Column) -> Column:
     s = F.coalesce(symbol, F.lit(""))
-    empty = s == ""
-    toks = F.split(s, "-", -1)
+    return F.when(s != "", F.split(s, "-", -1))
+
+
+def _rest(toks: Column) -> Column:
     n = F.size(toks)
-    rest = F.when(n >= 4, F.slice(toks, 4, F.greatest(n - 3, F.lit(1))))
-    rest_n = F.size(rest)
+    return F.when(n >= 4, F.slice(toks, 4, F.greatest(n - 3, F.lit(1))))
+
 
-    # 1-based position in `rest` of the first line token; 0 when there is none.
-    pos = F.coalesce(
+def _line_position(rest: Column) -> Column:
+    """1-based position in `rest` of the first line token; 0 when there is none."""
+    return F.coalesce(
         F.array_position(F.transform(rest, lambda t: t.rlike(LINE_TOKEN)), F.lit(True)),
         F.lit(0),
     ).cast("int")
+
+
+def _fields(toks: Column, pos: Column, rest: Column | None = None) -> Column:
+    empty = toks.isNull()
+    n = F.size(toks)
+    rest = _rest(toks) if rest is None else rest
+    rest_n = F.size(rest)
     has_line = pos > 0
     line_token = F.get(rest, pos - 1)
     line = F.when(has_line, F.substring(line_token, 2, 1 << 30).try_cast("double") / 10.0)
@@ -81,19 +96,16 @@ def decode_symbol(symbol: Column) -> Column:
     outcome_without_line = F.get(rest, 1)
     leftovers_without_line = F.slice(rest, 3, F.greatest(rest_n - 2, F.lit(0)))
 
-    decoded = n >= 4
-    outcome = F.when(decoded & ~empty, F.when(has_line, outcome_with_line).otherwise(outcome_without_line))
-    leftovers = F.when(
-        decoded & ~empty,
-        F.when(has_line, leftovers_with_line).otherwise(leftovers_without_line),
-    )
+    decoded = rest.isNotNull()
+    outcome = F.when(decoded, F.when(has_line, outcome_with_line).otherwise(outcome_without_line))
+    leftovers = F.when(decoded, F.when(has_line, leftovers_with_line).otherwise(leftovers_without_line))
     unparsed = F.when(F.size(leftovers) > 0, F.array_join(leftovers, "|"))
 
-    league = F.when(~empty, F.get(toks, 0))
+    league = F.get(toks, 0)
     has_outcome = outcome.isNotNull() & (outcome != "")
     kind = (
         F.when(has_outcome, F.when(league == "PGA", F.lit("player")).otherwise(F.lit("team")))
-        .when(decoded & ~empty & has_line, F.lit("threshold"))
+        .when(decoded & has_line, F.lit("threshold"))
     )
     warning = (
         F.when(empty, F.lit(EMPTY_WARNING))
@@ -102,22 +114,32 @@ def decode_symbol(symbol: Column) -> Column:
     )
     return F.struct(
         league.alias("league_raw"),
-        F.when(~empty, F.get(toks, 1)).alias("market_raw"),
-        F.when(~empty, F.get(toks, 2)).alias("source_raw"),
-        F.when(decoded & ~empty, F.get(rest, 0)).alias("event_id"),
+        F.get(toks, 1).alias("market_raw"),
+        F.get(toks, 2).alias("source_raw"),
+        F.get(rest, 0).alias("event_id"),
         outcome.alias("outcome_code"),
         kind.alias("outcome_kind"),
-        F.when(has_op & ~empty, op_token).alias("threshold_op"),
-        F.when(decoded & ~empty, line).alias("line"),
+        F.when(has_op, op_token).alias("threshold_op"),
+        F.when(decoded, line).alias("line"),
         F.when(empty, F.lit(0)).otherwise(n).cast("int").alias("n_segments"),
         unparsed.alias("unparsed_tokens"),
-        (decoded & ~empty).alias("parse_ok"),
+        decoded.alias("parse_ok"),
         warning.alias("decode_warning"),
     )
 
 
 def with_decoded_symbol(df, symbol_col: str = "symbol"):
-    """Add the decoded fields of `symbol_col` as top-level columns."""
-    return df.withColumn("_decoded", decode_symbol(F.col(symbol_col))).select(
-        "*", *[F.col(f"_decoded.{f}").alias(f) for f in DECODED_FIELDS]
-    ).drop("_decoded")
+    """Add the decoded fields of `symbol_col` as top-level columns.
+
+    The token array, the tokens after the period and the line position are
+    projected once as their own columns, so every field reads them instead of
+    re-splitting the symbol.
+    """
+    cols = df.columns
+    staged = (
+        df.withColumn("_toks", _tokens(F.col(symbol_col)))
+        .withColumn("_rest", _rest(F.col("_toks")))
+        .withColumn("_pos", _line_position(F.col("_rest")))
+        .withColumn("_decoded", _fields(F.col("_toks"), F.col("_pos"), F.col("_rest")))
+    )
+    return staged.select(*cols, *[F.col(f"_decoded.{f}").alias(f) for f in DECODED_FIELDS])

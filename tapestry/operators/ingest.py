@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapestry.functions import clean
-from tapestry.functions.symbols import DECODED_FIELDS, decode_symbol
+from tapestry.functions.symbols import with_decoded_symbol
 from tapestry.operators.labels import CodeBook, label_codes, label_outcomes
 from tapestry.sources.landing import MARKET_CELLS, SETTLEMENT_CELLS, TAPE_CELLS
 
@@ -134,8 +134,7 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str] = LOAD_ORDER)
 
 def decode(df: DataFrame, symbol_col: str = "symbol") -> DataFrame:
     """Add every decoded symbol field as a top-level column."""
-    d = df.withColumn("_decoded", decode_symbol(F.col(symbol_col)))
-    return d.select(*df.columns, *[F.col(f"_decoded.{f}").alias(f) for f in DECODED_FIELDS])
+    return with_decoded_symbol(df, symbol_col)
 
 
 def decode_and_label(df: DataFrame, book: CodeBook, outcomes: bool = False) -> DataFrame:

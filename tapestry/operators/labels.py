@@ -21,47 +21,95 @@ LABEL_COLUMNS = {"league": "league", "market": "market", "period": "source"}
 OTHER_GROUP = "Other"
 
 
+# Largest dictionary that is turned into literal map lookups.
+MAP_LIMIT = 10_000
+
+
 class CodeBook:
-    """The label dictionaries, de-duplicated and checked for size once."""
+    """The label dictionaries, de-duplicated and size-checked once.
+
+    Both dictionaries are tiny and do not grow with the data.  When a table
+    has at most MAP_LIMIT rows (checked by bringing at most MAP_LIMIT + 1 rows
+    to the driver, once), its lookups become literal map expressions evaluated
+    inside each task's projection: no join, no broadcast job per query.  A
+    larger table is joined instead (broadcast when it passes the join helper's
+    own size check, by shuffle otherwise).
+    """
 
     def __init__(self, code_labels: DataFrame, team_labels: DataFrame | None = None):
         labels = code_labels.select("dimension", "code", "label", "sport_group").dropDuplicates(
             ["dimension", "code"]
         )
         self.code_labels = labels
-        self._dims = {
-            dim: Lookup(
-                labels.filter(F.col("dimension") == dim).select(
-                    F.col("code").alias(f"_{dim}_code"),
-                    F.col("label").alias(f"_{dim}_label"),
-                    F.col("sport_group").alias(f"_{dim}_group"),
-                )
-            )
-            for dim in DIMENSIONS
-        }
+        rows = labels.limit(MAP_LIMIT + 1).collect()
+        self._label_rows = rows if len(rows) <= MAP_LIMIT else None
+        self._labels = None if self._label_rows is not None else Lookup(labels)
+        self.team_labels = None
+        self._team_rows = None
         self._teams = None
         if team_labels is not None:
-            self.team_labels = team_labels.select(
-                "league_code", "outcome_code", "team_name"
-            ).dropDuplicates(["league_code", "outcome_code"])
-            self._teams = Lookup(
-                self.team_labels.select(
-                    F.col("league_code").alias("_team_league"),
-                    F.col("outcome_code").alias("_team_code"),
-                    F.col("team_name").alias("_team_name"),
-                )
+            self.team_labels = team_labels.select("league_code", "outcome_code", "team_name").dropDuplicates(
+                ["league_code", "outcome_code"]
             )
+            trows = self.team_labels.limit(MAP_LIMIT + 1).collect()
+            if len(trows) <= MAP_LIMIT:
+                self._team_rows = trows
+            else:
+                self._teams = Lookup(self.team_labels)
+
+    @property
+    def as_maps(self) -> bool:
+        return self._label_rows is not None
+
+    def label_map(self, dim: str) -> F.Column:
+        """Literal map code -> label for one dimension."""
+        return _literal_map([(r.code, r.label) for r in self._label_rows if r.dimension == dim and r.code is not None])
+
+    def group_map(self) -> F.Column:
+        """Literal map league code -> sport group."""
+        return _literal_map(
+            [(r.code, r.sport_group) for r in self._label_rows if r.dimension == "league" and r.code is not None]
+        )
+
+    def team_map(self) -> F.Column:
+        """Literal map 'league<TAB>code' -> team name."""
+        return _literal_map(
+            [
+                (f"{r.league_code}\t{r.outcome_code}", r.team_name)
+                for r in self._team_rows
+                if r.league_code is not None and r.outcome_code is not None
+            ]
+        )
 
     def dimension(self, dim: str) -> DataFrame:
-        return self._dims[dim].df
+        return self._labels.df.filter(F.col("dimension") == dim).select(
+            F.col("code").alias(f"_{dim}_code"),
+            F.col("label").alias(f"_{dim}_label"),
+            F.col("sport_group").alias(f"_{dim}_group"),
+        )
 
     def teams(self) -> DataFrame:
         if self._teams is None:
             raise ValueError("this CodeBook was built without team labels")
-        return self._teams.df
+        return self._teams.df.select(
+            F.col("league_code").alias("_team_league"),
+            F.col("outcome_code").alias("_team_code"),
+            F.col("team_name").alias("_team_name"),
+        )
+
+
+def _literal_map(pairs: list[tuple[str, str | None]]) -> F.Column:
+    if not pairs:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[F.lit(x) for kv in pairs for x in kv]).cast("map<string,string>")
+
 
+def _lookup(m: F.Column, key: F.Column) -> tuple[F.Column, F.Column]:
+    """(value, key is present) of a literal map lookup; a null key is absent."""
+    return F.try_element_at(m, key), F.coalesce(F.map_contains_key(m, key), F.lit(False))
 
-def label_codes(df: DataFrame, book: CodeBook, keep_known: bool = False) -> DataFrame:
+
+def label_codes(df: DataFrame, book: CodeBook) -> DataFrame:
     """Add league, market, source labels and league_group; finish the warning.
 
     A label is the dictionary label of the exact code, else the code itself;
@@ -71,43 +119,54 @@ def label_codes(df: DataFrame, book: CodeBook, keep_known: bool = False) -> Data
     ``unknown token(s): league=X, market=Y, source=Z`` naming unknown codes.
     """
     out = df
-    for dim, raw in DIMENSIONS.items():
-        out = out.join(book.dimension(dim), F.col(raw) == F.col(f"_{dim}_code"), "left")
+    found: dict[str, tuple[F.Column, F.Column]] = {}
+    if book.as_maps:
+        for dim, raw in DIMENSIONS.items():
+            found[dim] = _lookup(book.label_map(dim), F.col(raw))
+        group, _ = _lookup(book.group_map(), F.col("league_raw"))
+    else:
+        for dim, raw in DIMENSIONS.items():
+            out = out.join(book.dimension(dim), F.col(raw) == F.col(f"_{dim}_code"), "left")
+            found[dim] = (F.col(f"_{dim}_label"), F.col(f"_{dim}_code").isNotNull())
+        group = F.col("_league_group")
     cols = {}
     unknown_parts = []
     for dim, raw in DIMENSIONS.items():
         code = F.col(raw)
+        label, known = found[dim]
         present = code.isNotNull() & (code != "")
-        cols[LABEL_COLUMNS[dim]] = F.when(present, F.coalesce(F.col(f"_{dim}_label"), code))
-        cols[f"_{dim}_known"] = F.col(f"_{dim}_code").isNotNull()
+        cols[LABEL_COLUMNS[dim]] = F.when(present, F.coalesce(label, code))
         name = "source" if dim == "period" else dim
-        unknown_parts.append(
-            F.when(present & F.col(f"_{dim}_code").isNull(), F.concat(F.lit(f"{name}="), code))
-        )
+        unknown_parts.append(F.when(present & ~known, F.concat(F.lit(f"{name}="), code)))
     league = F.col("league_raw")
-    cols["league_group"] = F.when(
-        league.isNotNull() & (league != ""), F.coalesce(F.col("_league_group"), F.lit(OTHER_GROUP))
-    )
+    cols["league_group"] = F.when(league.isNotNull() & (league != ""), F.coalesce(group, F.lit(OTHER_GROUP)))
     if "decode_warning" in df.columns:
         unknown = F.concat_ws(", ", *unknown_parts)
         note = F.when(F.col("parse_ok") & (unknown != ""), F.concat(F.lit("unknown token(s): "), unknown))
         combined = F.concat_ws("; ", F.col("decode_warning"), note)
         cols["warning"] = F.when(combined != "", combined)
     out = out.withColumns(cols)
-    drop = [c for dim in DIMENSIONS for c in (f"_{dim}_code", f"_{dim}_label", f"_{dim}_group")]
-    if not keep_known:
-        drop += [f"_{dim}_known" for dim in DIMENSIONS]
-    return out.drop(*drop)
+    if not book.as_maps:
+        out = out.drop(*[c for dim in DIMENSIONS for c in (f"_{dim}_code", f"_{dim}_label", f"_{dim}_group")])
+    return out
 
 
 def label_outcomes(df: DataFrame, book: CodeBook) -> DataFrame:
     """Add outcome_name: the heuristic team name for team outcomes, else the code."""
-    out = df.join(
-        book.teams(),
-        (F.col("league_raw") == F.col("_team_league")) & (F.col("outcome_code") == F.col("_team_code")),
-        "left",
+    if book._team_rows is not None:
+        team, _ = _lookup(book.team_map(), F.concat(F.col("league_raw"), F.lit("\t"), F.col("outcome_code")))
+        out = df
+    else:
+        out = df.join(
+            book.teams(),
+            (F.col("league_raw") == F.col("_team_league")) & (F.col("outcome_code") == F.col("_team_code")),
+            "left",
+        )
+        team = F.col("_team_name")
+    name = F.when(F.col("outcome_kind") == "team", F.coalesce(team, F.col("outcome_code"))).otherwise(
+        F.col("outcome_code")
     )
-    name = F.when(
-        F.col("outcome_kind") == "team", F.coalesce(F.col("_team_name"), F.col("outcome_code"))
-    ).otherwise(F.col("outcome_code"))
-    return out.withColumn("outcome_name", name).drop("_team_league", "_team_code", "_team_name")
+    out = out.withColumn("outcome_name", name)
+    if book._team_rows is None:
+        out = out.drop("_team_league", "_team_code", "_team_name")
+    return out

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from tapestry.functions.clean import MONEY_TYPE
 from tapestry.functions.periods import period_of, period_step
 
-TRADED = F.col("trade_volume") > 0
+
+
+def traded() -> F.Column:
+    """A contract-day traded when its volume is positive."""
+    return F.col("trade_volume") > 0
+
 DIM_COLUMNS = ("league", "market", "source", "league_group")
 VALUE_COLUMNS = ("trade_volume", "notional_at_price", "max_notional")
 
@@ -62,9 +67,9 @@ def market_kpis(m: DataFrame) -> DataFrame:
         _sum0("max_notional", MONEY_TYPE.simpleString()).alias("max_notional"),
         _sum0("open_interest").alias("open_interest"),
         F.count(F.lit(1)).alias("listed"),
-        F.count_if(TRADED).alias("distinct_traded"),
-        F.count_distinct(F.when(TRADED, F.col("event_id"))).alias("distinct_events"),
-        F.count_distinct(F.when(TRADED, F.col("league_raw"))).alias("leagues_active"),
+        F.count_if(traded()).alias("distinct_traded"),
+        F.count_distinct(F.when(traded(), F.col("event_id"))).alias("distinct_events"),
+        F.count_distinct(F.when(traded(), F.col("league_raw"))).alias("leagues_active"),
     )
 
 
@@ -94,7 +99,7 @@ def market_time_series(m: DataFrame, freq: str = "day") -> DataFrame:
         _sum0("max_notional", money).alias("max_notional"),
         _sum0("open_interest").alias("open_interest"),
         F.count(F.lit(1)).alias("listed"),
-        F.count_if(TRADED).alias("traded"),
+        F.count_if(traded()).alias("traded"),
     )
     fills = {
         "contracts": "bigint",
@@ -158,7 +163,7 @@ def line_distribution(m: DataFrame) -> DataFrame:
 
 def fill_rate(m: DataFrame) -> DataFrame:
     """Share of listed contract-days that traded; 0 when nothing is listed."""
-    agg = m.agg(F.count(F.lit(1)).alias("listed"), F.count_if(TRADED).alias("traded"))
+    agg = m.agg(F.count(F.lit(1)).alias("listed"), F.count_if(traded()).alias("traded"))
     return agg.select(
         "listed",
         "traded",
@@ -173,7 +178,7 @@ def volume_hhi(m: DataFrame) -> DataFrame:
     squared shares without a second scan for the total.
     """
     v = F.col("trade_volume").cast("decimal(38,0)")
-    agg = m.filter(TRADED).agg(
+    agg = m.filter(traded()).agg(
         F.count(F.lit(1)).alias("n_traded"),
         F.sum(v * v).alias("_sq"),
         F.sum(v).alias("_total"),
@@ -193,7 +198,7 @@ def volume_per_event(m: DataFrame) -> DataFrame:
     Traded rows are first summed per event id (null ids form their own group),
     then one global aggregate derives both means from those per-event sums.
     """
-    per_event = m.filter(TRADED).groupBy("event_id").agg(
+    per_event = m.filter(traded()).groupBy("event_id").agg(
         F.sum("trade_volume").alias("v"), F.count(F.lit(1)).alias("rows")
     )
     has_event = F.col("event_id").isNotNull()
@@ -269,7 +274,7 @@ def annualized_run_rate(
 def top_events(m: DataFrame, n: int = 20) -> DataFrame:
     """Top n (league, event) pairs by traded contracts, with markets and contract-days."""
     return (
-        m.filter(TRADED & F.col("league").isNotNull() & F.col("event_id").isNotNull())
+        m.filter(traded() & F.col("league").isNotNull() & F.col("event_id").isNotNull())
         .groupBy("league", "event_id")
         .agg(
             F.sum("trade_volume").alias("contracts"),
@@ -285,7 +290,7 @@ def top_events(m: DataFrame, n: int = 20) -> DataFrame:
 def top_contracts(m: DataFrame, n: int = 25) -> DataFrame:
     """Top n traded contract-days by volume, without aggregating across days."""
     return (
-        m.filter(TRADED)
+        m.filter(traded())
         .orderBy(F.col("trade_volume").desc(), "business_date", "symbol")
         .limit(n)
         .select(
@@ -314,13 +319,13 @@ def top_k_share(m: DataFrame) -> DataFrame:
     reach the driver); each share is their prefix sum over the total, so ties
     cannot change the answer.
     """
-    traded = m.filter(TRADED)
+    rows = m.filter(traded())
     top = [
         r.trade_volume
-        for r in traded.select("trade_volume").orderBy(F.col("trade_volume").desc()).limit(max(TOP_KS)).collect()
+        for r in rows.select("trade_volume").orderBy(F.col("trade_volume").desc()).limit(max(TOP_KS)).collect()
     ]
     prefix = {k: sum(top[:k]) for k in TOP_KS}
-    total = traded.agg(F.sum("trade_volume").cast("double").alias("total"))
+    total = rows.agg(F.sum("trade_volume").cast("double").alias("total"))
     rows = F.array(
         *[F.struct(F.lit(k).alias("k"), F.lit(float(prefix[k])).alias("top")) for k in TOP_KS]
     )

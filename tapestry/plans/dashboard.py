@@ -3,9 +3,10 @@
 The selection (date range and code lists) is applied to M, S and T alike, as
 the dashboard's sidebar does; novelty panels ignore it.  Each panel is a lazy
 DataFrame.  :func:`dashboard_refresh` flattens all panels into one long frame
-(panel, item, metric, value) that a front end can cache and slice.  All
-panels are planned as one query, so Spark reuses the shuffles that build M,
-S and T instead of repeating them per panel.
+(panel, item, metric, value) that a front end can cache and slice.  M, S
+and T are built once and checkpointed to the session's checkpoint folder
+(reliable storage, so a lost executor does not force a rebuild), and every
+panel reads those copies instead of re-deriving the tables.
 """
 
 from __future__ import annotations
@@ -18,10 +19,13 @@ from tapestry.operators import market as mk
 from tapestry.operators import settlements as st
 from tapestry.operators import trades as tr
 from tapestry.plans.tables import ReportTables
+from tapestry.session import checkpoint_dir
 
 
 def dashboard_panels(
-    rt: ReportTables,
+    market: DataFrame,
+    settlements: DataFrame,
+    trades: DataFrame,
     start=None,
     end=None,
     leagues=None,
@@ -30,10 +34,10 @@ def dashboard_panels(
     statuses=None,
     freq: str = "day",
 ) -> dict[str, DataFrame]:
-    m = mk.filter_rows(rt.market, "business_date", start, end, leagues, markets, sources, statuses)
-    s = mk.filter_rows(rt.settlements, "report_date", start, end, leagues, markets, sources)
-    t = mk.filter_rows(rt.trades, "report_date", start, end, leagues, markets, sources)
-    names = st.verified_names(rt.settlements)
+    m = mk.filter_rows(market, "business_date", start, end, leagues, markets, sources, statuses)
+    s = mk.filter_rows(settlements, "report_date", start, end, leagues, markets, sources)
+    t = mk.filter_rows(trades, "report_date", start, end, leagues, markets, sources)
+    names = st.verified_names(settlements)
     labelled = st.attach_verified_names(m, names)
     return {
         "market_kpis": mk.market_kpis(m),
@@ -77,7 +81,8 @@ def flatten(panel: str, df: DataFrame) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, landing_dir: str, **selection) -> DataFrame:
     """All panels for one selection (default: everything), flattened to one frame."""
     rt = ReportTables(spark, landing_dir)
-    panels = dashboard_panels(rt, **selection)
+    checkpoint_dir(spark)
+    panels = dashboard_panels(rt.market.checkpoint(), rt.settlements.checkpoint(), rt.trades.checkpoint(), **selection)
     out = None
     for name, df in panels.items():
         flat = flatten(name, df)

@@ -11,6 +11,10 @@ from tapestry.operators.labels import CodeBook
 from tapestry.sources.landing import Landing
 
 
+# Label dictionaries per (application, landing folder): their size is checked once.
+_BOOKS: dict[tuple[str, str], CodeBook] = {}
+
+
 class ReportTables:
     """M, S and T (and their pre-upsert lines) derived from a landing folder.
 
@@ -24,7 +28,10 @@ class ReportTables:
 
     @cached_property
     def book(self) -> CodeBook:
-        return CodeBook(self.landing.code_labels, self.landing.team_labels)
+        key = (self.spark.sparkContext.applicationId, self.landing.folder)
+        if key not in _BOOKS:
+            _BOOKS[key] = CodeBook(self.landing.code_labels, self.landing.team_labels)
+        return _BOOKS[key]
 
     @cached_property
     def market(self) -> DataFrame:

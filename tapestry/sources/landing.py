@@ -80,9 +80,25 @@ SETTLEMENT_CELLS = ["market_name", "ticker", "status", "settled_at", "price"]
 TAPE_CELLS = ["business_date", "symbol", "transaction_time", "last_price", "last_quantity"]
 
 
+ROW_TABLES = ("market_rows", "settlement_rows", "tape_rows")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read landed table `name` from `folder` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Read landed table `name` from `folder` with its declared schema.
+
+    Report rows are parsed, decoded and labelled row by row, which is the
+    costly part of every job.  When a row table arrives as fewer scan splits
+    than the cluster has cores (a few large files, one row group each), the
+    rows are dealt round-robin over all cores first so that work runs in
+    parallel.  A landing folder of many files already splits finely and is
+    read as it is, with no extra shuffle.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if name in ROW_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Landing:
