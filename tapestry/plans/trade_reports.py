@@ -153,6 +153,21 @@ FROM t WHERE symbol = (SELECT symbol FROM pick) AND transaction_ts IS NOT NULL
 )
 
 
+def daily_league_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Trades, contracts and notional per (report_date, league code) of the tape, null league kept."""
+    return tr.daily_league_volume(_t(spark, landing_dir))
+
+
+DAILY_LEAGUE_VOLUME_SQL = (
+    REPORT_TABLES_SQL
+    + """
+SELECT report_date, league_raw, count(*) AS trades, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS contracts,
+       CAST(coalesce(sum(notional_at_price), 0) AS DECIMAL(38,4)) AS notional
+FROM t GROUP BY 1, 2
+"""
+)
+
+
 def approx_trade_size_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Approximate quantiles of contracts per trade over the whole tape."""
     return tr.approx_trade_size_quantiles(_t(spark, landing_dir))
