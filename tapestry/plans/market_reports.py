@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tapestry.operators import market as mk
 from tapestry.operators import settlements as st
 from tapestry.operators.ranking import number_rows
-from tapestry.plans.report_sql import REPORT_TABLES_SQL
+from tapestry.plans.report_sql import REPORT_TABLES_SQL, VERIFIED_NAMES_CTES
 from tapestry.plans.tables import ReportTables
 
 
@@ -423,3 +423,25 @@ FROM m WHERE trade_volume > 0
 WINDOW w AS (ORDER BY trade_volume DESC, business_date, symbol)
 """
 )
+
+VOLUME_BY_OUTCOME_SQL = (
+    REPORT_TABLES_SQL
+    + VERIFIED_NAMES_CTES
+    + """,
+labelled AS (
+  SELECT m.*, CASE WHEN m.outcome_code IS NOT NULL THEN coalesce(vn.name, m.outcome_name, m.outcome_code) END
+           AS outcome_label
+  FROM m LEFT JOIN vn ON vn.league_raw = m.league_raw AND vn.outcome_code = m.outcome_code
+)
+SELECT league, outcome_label, CAST(sum(trade_volume) AS BIGINT) AS volume
+FROM labelled
+WHERE trade_volume > 0 AND outcome_kind = 'team' AND league IS NOT NULL AND outcome_label IS NOT NULL
+GROUP BY 1, 2 ORDER BY volume DESC, league, outcome_label
+"""
+)
+
+# The columns the streaming market upsert returns.
+MARKET_STREAM_SQL = (
+    REPORT_TABLES_SQL
+    + "SELECT business_date, symbol, trade_volume, settlement_price, status, source_file, source_row FROM m"
+)

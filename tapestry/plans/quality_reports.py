@@ -31,6 +31,35 @@ def check_report_headers(spark: SparkSession, landing_dir: str) -> DataFrame:
     return q.check_report_headers(Landing(spark, landing_dir).report_files)
 
 
+CHECK_REPORT_HEADERS_SQL = f"""
+WITH files AS (
+  SELECT file_name, {rs.family('file_name')} AS family, starts_with(header, chr(65279)) AS has_bom,
+         list_transform(string_split(CASE WHEN starts_with(header, chr(65279)) THEN substr(header, 2) ELSE header END, ','),
+                        lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))) AS names
+  FROM report_files WHERE lower(file_name) LIKE '%.csv' AND header IS NOT NULL
+),
+known AS (
+  SELECT *, CASE family
+    WHEN 'daily-market' THEN ['business date', 'symbol', 'status', 'open interest', 'trade volume',
+      'high price (usd)', 'low price (usd)', 'settlement/last trade price (usd)', 'maturity date and time (et)']
+    WHEN 'daily-settlement' THEN ['market name', 'ticker', 'status', 'date and time of settlement (et)', 'price (usd)']
+    ELSE ['business date', 'symbol', 'transaction date and time', 'last price (usd)', 'last quantity'] END AS known
+  FROM files
+),
+checks AS (
+  SELECT *,
+    list_transform(list_filter(known, lambda k: list_contains(names, k)), lambda k: list_position(names, k)) AS firsts
+  FROM known
+)
+SELECT file_name, family, has_bom,
+       list_sort(list_filter(known, lambda k: NOT list_contains(names, k))) AS missing,
+       list_sort(list_distinct(list_filter(names, lambda x: NOT list_contains(known, x)))) AS extra,
+       list_sort(list_distinct(list_filter(names, lambda x: len(list_filter(names, lambda y: y = x)) > 1))) AS duplicated,
+       firsts <> list_sort(firsts) AS reordered
+FROM checks
+"""
+
+
 def manifest_backlog(spark: SparkSession, landing_dir: str, start=None, end=None) -> DataFrame:
     """Published reports in [start, end] (default: all) marked landed or missing."""
     land = Landing(spark, landing_dir)
@@ -201,9 +230,8 @@ def ingest_log_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return q.ingest_log_rows(rt.landing.report_files, rt.market_lines, rt.settlement_lines, rt.trade_lines, rt.book)
 
 
-INGEST_LOG_SUMMARY_SQL = (
-    REPORT_TABLES_SQL
-    + f""",
+# The ingest log rows as CTE ``file_log``, continuing REPORT_TABLES_SQL.
+INGEST_LOG_CTES = f""",
 lines AS (
   SELECT 'daily-market' AS fam, source_file, source_row, business_date AS d, symbol FROM m_lines UNION ALL
   SELECT 'daily-settlement', source_file, source_row, report_date, symbol FROM s_lines UNION ALL
@@ -219,14 +247,17 @@ per_file AS (
 files AS (
   SELECT file_name AS source_file, {rs.family('file_name')} AS report_type
   FROM report_files WHERE lower(file_name) LIKE '%.csv' AND byte_size > 0
-)
+),
+file_log AS (
 SELECT f.source_file, f.report_type,
        CASE WHEN f.report_type = 'daily-market' THEN p.first_date ELSE {rs.file_date('f.source_file')} END AS business_date,
        coalesce(p.rows_total, 0) AS rows_total, coalesce(p.rows_parsed_ok, 0) AS rows_parsed_ok,
        coalesce(p.rows_warned, 0) AS rows_warned
 FROM files f LEFT JOIN per_file p ON p.source_file = f.source_file AND p.fam = f.report_type
-"""
 )
+"""
+
+INGEST_LOG_SUMMARY_SQL = REPORT_TABLES_SQL + INGEST_LOG_CTES + "SELECT * FROM file_log"
 
 
 def ingest_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -234,6 +265,17 @@ def ingest_quality(spark: SparkSession, landing_dir: str) -> DataFrame:
     return q.ingest_quality(ingest_log_summary(spark, landing_dir))
 
 
+INGEST_QUALITY_SQL = (
+    REPORT_TABLES_SQL
+    + INGEST_LOG_CTES
+    + """
+SELECT report_type, count(*) AS files, CAST(sum(rows_total) AS BIGINT) AS rows_total,
+       CAST(sum(rows_warned) AS BIGINT) AS rows_warned, CAST(sum(rows_total) - sum(rows_warned) AS BIGINT) AS fully_parsed
+FROM file_log GROUP BY ROLLUP (report_type)
+"""
+)
+
+
 def reconcile_tape_to_market(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every (date, symbol) where tape quantity and market volume differ."""
     rt = ReportTables(spark, landing_dir)

@@ -11,6 +11,9 @@ beside it that starts with REPORT_TABLES_SQL and selects from the CTEs below:
 * ``dec``                   - one decoded, labelled row per distinct symbol;
 * ``code_dim``, ``team_dim`` - the de-duplicated label dictionaries.
 
+VERIFIED_NAMES_CTES continues that preamble with ``vn``, the verified display
+name per (league_raw, outcome_code) harvested from settlement market names.
+
 The tests run these queries in DuckDB and compare the results with the Spark jobs.
 """
 
@@ -292,3 +295,29 @@ t AS (
   WHERE l.report_date IS NOT NULL
 )
 """
+
+# Verified names as CTEs ``win``, ``movy`` and ``vn`` (one name per league and outcome code).
+VERIFIED_NAMES_CTES = r""",
+named AS (
+  SELECT *, regexp_replace(market_name, '^\s+|\s+$', '', 'g') AS nm FROM s
+  WHERE outcome_code IS NOT NULL AND outcome_code <> '' AND coalesce(regexp_replace(market_name, '^\s+|\s+$', '', 'g'), '') <> ''
+),
+win AS (
+  SELECT league_raw, outcome_code, last(nm ORDER BY report_date, source_file, source_row) AS name,
+         last(market_raw ORDER BY report_date, source_file, source_row) AS from_market
+  FROM named WHERE market_raw IN ('WIN', 'WTRN') GROUP BY 1, 2
+),
+movy AS (
+  SELECT league_raw, outcome_code,
+         first(regexp_replace(regexp_replace(nm, '\s*[-+][0-9]+(\.[0-9]+)?\s*$', ''), '^\s+|\s+$', '', 'g')
+               ORDER BY report_date, source_file, source_row) AS name,
+         'MOVY' AS from_market
+  FROM named WHERE market_raw = 'MOVY' GROUP BY 1, 2
+),
+vn AS (
+  SELECT * FROM win
+  UNION ALL
+  SELECT * FROM movy WHERE NOT EXISTS (
+    SELECT 1 FROM win WHERE win.league_raw IS NOT DISTINCT FROM movy.league_raw AND win.outcome_code = movy.outcome_code)
+)
+"""

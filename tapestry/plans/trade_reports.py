@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapestry.operators import market as mk
 from tapestry.operators import settlements as st
 from tapestry.operators import trades as tr
-from tapestry.plans.report_sql import REPORT_TABLES_SQL
+from tapestry.plans.report_sql import REPORT_TABLES_SQL, VERIFIED_NAMES_CTES
 from tapestry.plans.tables import ReportTables
 
 
@@ -263,31 +263,7 @@ def build_verified_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     return st.verified_names(_s(spark, landing_dir))
 
 
-BUILD_VERIFIED_NAMES_SQL = (
-    REPORT_TABLES_SQL
-    + r""",
-named AS (
-  SELECT *, regexp_replace(market_name, '^\s+|\s+$', '', 'g') AS nm FROM s
-  WHERE outcome_code IS NOT NULL AND outcome_code <> '' AND coalesce(regexp_replace(market_name, '^\s+|\s+$', '', 'g'), '') <> ''
-),
-win AS (
-  SELECT league_raw, outcome_code, last(nm ORDER BY report_date, source_file, source_row) AS name,
-         last(market_raw ORDER BY report_date, source_file, source_row) AS from_market
-  FROM named WHERE market_raw IN ('WIN', 'WTRN') GROUP BY 1, 2
-),
-movy AS (
-  SELECT league_raw, outcome_code,
-         first(regexp_replace(regexp_replace(nm, '\s*[-+][0-9]+(\.[0-9]+)?\s*$', ''), '^\s+|\s+$', '', 'g')
-               ORDER BY report_date, source_file, source_row) AS name,
-         'MOVY' AS from_market
-  FROM named WHERE market_raw = 'MOVY' GROUP BY 1, 2
-)
-SELECT * FROM win
-UNION ALL
-SELECT * FROM movy WHERE NOT EXISTS (
-  SELECT 1 FROM win WHERE win.league_raw IS NOT DISTINCT FROM movy.league_raw AND win.outcome_code = movy.outcome_code)
-"""
-)
+BUILD_VERIFIED_NAMES_SQL = REPORT_TABLES_SQL + VERIFIED_NAMES_CTES + "SELECT * FROM vn"
 
 
 def attach_verified_names(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -295,3 +271,39 @@ def attach_verified_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     rt = ReportTables(spark, landing_dir)
     labelled = st.attach_verified_names(rt.market, st.verified_names(rt.settlements))
     return labelled.select("business_date", "symbol", "outcome_label", "name_verified")
+
+
+ATTACH_VERIFIED_NAMES_SQL = (
+    REPORT_TABLES_SQL
+    + VERIFIED_NAMES_CTES
+    + """
+SELECT m.business_date, m.symbol,
+       CASE WHEN m.outcome_code IS NOT NULL THEN coalesce(vn.name, m.outcome_name, m.outcome_code) END AS outcome_label,
+       vn.name IS NOT NULL AS name_verified
+FROM m LEFT JOIN vn ON vn.league_raw = m.league_raw AND vn.outcome_code = m.outcome_code
+"""
+)
+
+DESCRIBE_CONTRACTS_SQL = (
+    REPORT_TABLES_SQL
+    + VERIFIED_NAMES_CTES
+    + """,
+traded AS (
+  SELECT symbol, any_value(market) AS market, any_value(league_raw) AS league_raw,
+         any_value(outcome_code) AS outcome_code, any_value(line) AS line
+  FROM t GROUP BY symbol
+)
+SELECT traded.symbol,
+       concat_ws(' ', traded.market,
+                 CASE WHEN traded.outcome_code IS NOT NULL AND traded.outcome_code <> ''
+                      THEN coalesce(vn.name, traded.outcome_code) END,
+                 CASE WHEN traded.line IS NOT NULL THEN printf('%.1f', traded.line) END) AS description
+FROM traded LEFT JOIN vn ON vn.league_raw = traded.league_raw AND vn.outcome_code = traded.outcome_code
+"""
+)
+
+# The columns the streaming tape ingest returns.
+TAPE_STREAM_SQL = (
+    REPORT_TABLES_SQL
+    + "SELECT report_date, symbol, transaction_ts, price, quantity, notional_at_price, source_file, source_row FROM t"
+)
