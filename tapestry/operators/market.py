@@ -342,7 +342,7 @@ def new_leagues(m: DataFrame, code_labels: DataFrame) -> DataFrame:
         F.min("business_date").alias("first_date")
     )
     known = code_labels.filter(F.col("dimension") == "league").select(F.col("code").alias("_code")).distinct()
-    out = first.join(F.broadcast(known), F.col("league_raw") == F.col("_code"), "left")
+    out = first.join(known, F.col("league_raw") == F.col("_code"), "left")
     debut = F.coalesce(F.col("first_date") == F.lit(latest), F.lit(False))
     is_known = F.col("_code").isNotNull()
     return out.select(

@@ -167,9 +167,15 @@ def tape_date_roll_check(trades: DataFrame) -> DataFrame:
     )
 
 
-def warning_rows(lines: DataFrame, date_col: str, book: CodeBook) -> DataFrame:
-    """Lines whose symbol failed to decode, carries a warning, or whose date is unreadable."""
-    decoded = ingest.decode_and_label(lines.select(date_col, "symbol", "source_file", "source_row"), book)
+def warning_rows(lines: DataFrame, date_col: str, book: CodeBook | None) -> DataFrame:
+    """Lines whose symbol failed to decode, carries a warning, or whose date is unreadable.
+
+    `lines` may already carry the decoded fields (pass ``book=None``); otherwise
+    the symbol is decoded and labelled here.
+    """
+    decoded = lines if book is None else ingest.decode_and_label(
+        lines.select(date_col, "symbol", "source_file", "source_row"), book
+    )
     no_date = F.col(date_col).isNull()
     warning = F.concat_ws("; ", F.col("warning"), F.when(no_date, F.lit("unparseable date")))
     return decoded.filter(~F.col("parse_ok") | F.col("warning").isNotNull() | no_date).select(
@@ -183,6 +189,17 @@ def warning_rows(lines: DataFrame, date_col: str, book: CodeBook) -> DataFrame:
     )
 
 
+def file_counts(decoded: DataFrame, family: str, date_col: str) -> DataFrame:
+    """Per source file of one family: rows, fully parsed rows, warned rows, first readable date."""
+    return decoded.groupBy("source_file").agg(
+        F.lit(family).alias("_family"),
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(F.col("parse_ok") & F.col("warning").isNull()).alias("rows_parsed_ok"),
+        F.count_if(~F.col("parse_ok") | F.col("warning").isNotNull()).alias("rows_warned"),
+        F.min_by(F.col(date_col), F.when(F.col(date_col).isNotNull(), F.col("source_row"))).alias("_first_date"),
+    )
+
+
 def parse_warnings(market_lines: DataFrame, settlement_lines: DataFrame, trade_lines: DataFrame, book: CodeBook) -> DataFrame:
     """Every flagged input line of all three families, before any de-duplication."""
     return (
@@ -205,16 +222,6 @@ def ingest_log_rows(
     date reads; other families use the file-name date.  Rows are counted from
     the family table of the file's own family; files without rows log zeros.
     """
-    def counts(lines: DataFrame, family: str, date_col: str) -> DataFrame:
-        d = ingest.decode_and_label(lines.select(date_col, "symbol", "source_file", "source_row"), book)
-        return d.groupBy("source_file").agg(
-            F.lit(family).alias("_family"),
-            F.count(F.lit(1)).alias("rows_total"),
-            F.count_if(F.col("parse_ok") & F.col("warning").isNull()).alias("rows_parsed_ok"),
-            F.count_if(~F.col("parse_ok") | F.col("warning").isNotNull()).alias("rows_warned"),
-            F.min_by(F.col(date_col), F.when(F.col(date_col).isNotNull(), F.col("source_row"))).alias("_first_date"),
-        )
-
     per_file = None
     for lines, family, date_col in (
         (market_lines, clean.MARKET, "business_date"),
@@ -222,8 +229,14 @@ def ingest_log_rows(
         (trade_lines, clean.TAPE, "report_date"),
     ):
         if lines is not None:
-            c = counts(lines, family, date_col)
+            d = ingest.decode_and_label(lines.select(date_col, "symbol", "source_file", "source_row"), book)
+            c = file_counts(d, family, date_col)
             per_file = c if per_file is None else per_file.unionByName(c)
+    return log_from_counts(report_files, per_file)
+
+
+def log_from_counts(report_files: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Ingest log rows: every non-empty .csv file with its counts (zeros when it had no rows)."""
     files = report_files.filter(clean.is_csv("file_name") & (F.col("byte_size") > 0)).select(
         F.col("file_name").alias("source_file"),
         clean.report_family("file_name").alias("report_type"),

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapestry.operators.joins import checked_broadcast
-
 # Bucket labels of the split view and of the by-dimension view.
 SPLIT_LABELS = ("$1.00 (YES resolved)", "$0.00 (NO resolved)", "$0.50 (push / void)", "unknown")
 DIM_LABELS = ("YES ($1)", "NO ($0)", "push ($0.5)", "unknown")
@@ -98,8 +96,10 @@ def attach_verified_names(m: DataFrame, names: DataFrame) -> DataFrame:
     vn = names.select(
         F.col("league_raw").alias("_vn_league"), F.col("outcome_code").alias("_vn_code"), F.col("name").alias("_vn_name")
     )
+    # The names come out of an aggregation, so adaptive execution sees their
+    # exact size at run time and broadcasts them when small, shuffles otherwise.
     joined = m.join(
-        checked_broadcast(vn),
+        vn,
         (F.col("league_raw") == F.col("_vn_league")) & (F.col("outcome_code") == F.col("_vn_code")),
         "left",
     )
@@ -124,7 +124,7 @@ def describe_contracts(t: DataFrame, names: DataFrame) -> DataFrame:
         F.col("league_raw").alias("_vn_league"), F.col("outcome_code").alias("_vn_code"), F.col("name").alias("_vn_name")
     )
     joined = symbols.join(
-        checked_broadcast(vn),
+        vn,
         (F.col("league_raw") == F.col("_vn_league")) & (F.col("outcome_code") == F.col("_vn_code")),
         "left",
     )

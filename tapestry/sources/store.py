@@ -10,10 +10,11 @@ Layout below one store folder::
     verified_names/                           rebuilt from S on every load
     ingest_log/                               one row per loaded file, written last
 
-Plain Parquet has no transactions, so every change is computed into a staging
-folder first (below the session's checkpoint folder) and only then moved into
-place with a dynamic partition overwrite, which replaces exactly the touched
-partitions.  A single writer per store is assumed.
+Plain Parquet has no transactions.  A change that reads the table it replaces
+(an upsert, the log) is computed into a staging folder first (below the
+session's checkpoint folder); every change lands with a dynamic partition
+overwrite, which replaces exactly the touched partitions.  A single writer per
+store is assumed.
 """
 
 from __future__ import annotations
@@ -59,9 +60,15 @@ def _stage(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def overwrite_partitions(df: DataFrame, store_dir: str, name: str, partition_cols: list[str]) -> None:
-    """Replace exactly the partitions of `name` that `df` has rows for."""
-    staged = _stage(df, partition_cols)
+def overwrite_partitions(
+    df: DataFrame, store_dir: str, name: str, partition_cols: list[str], stage: bool = False
+) -> None:
+    """Replace exactly the partitions of `name` that `df` has rows for.
+
+    Set `stage` when `df` reads the table it replaces: it is then written to a
+    staging folder first, so the overwrite never reads what it deletes.
+    """
+    staged = _stage(df, partition_cols) if stage else df
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -96,9 +103,9 @@ def upsert(
             old = old.join(replace_files.select("source_file").distinct(), "source_file", "left_anti")
         merged = old.select(*new_rows.columns).withColumn("_load", F.lit(0)).unionByName(merged)
     latest = latest_by_key(merged, keys, ["_load", "source_file", "source_row"]).drop("_load")
-    overwrite_partitions(latest.select(*new_rows.columns), store_dir, name, [partition_col])
+    overwrite_partitions(latest.select(*new_rows.columns), store_dir, name, [partition_col], stage=stored is not None)
 
 
-def replace_table(df: DataFrame, store_dir: str, name: str) -> None:
-    """Rewrite a whole (small) table, staged first so it may read its old self."""
-    _stage(df, []).write.mode("overwrite").parquet(table_path(store_dir, name))
+def replace_table(df: DataFrame, store_dir: str, name: str, stage: bool = False) -> None:
+    """Rewrite a whole table; `stage` it first when `df` reads the table it replaces."""
+    (_stage(df, []) if stage else df).write.mode("overwrite").parquet(table_path(store_dir, name))

@@ -138,6 +138,7 @@ def start_market_upsert(
         store.overwrite_partitions(q.warning_rows(lines, "business_date", book), store_dir, "parse_warnings", ["source_file"])
         files = lines.select(F.col("source_file").alias("file_name"), F.lit(1).cast("bigint").alias("byte_size")).distinct()
         log = q.ingest_log_rows(files, lines, None, None, book).withColumn("ingested_at", F.current_timestamp())
+        # One log row per committed file, replaced if the file is replayed.
         store.overwrite_partitions(log, store_dir, "ingest_log_by_file", ["source_file"])
         lines.unpersist()
 
