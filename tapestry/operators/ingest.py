@@ -132,6 +132,18 @@ def latest_by_key(df: DataFrame, keys: list[str], order: list[str] = LOAD_ORDER)
     return df.withColumn("_version", F.row_number().over(w)).filter(F.col("_version") == 1).drop("_version")
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Keep filters written after this point from re-computing `df`'s derived columns.
+
+    Catalyst pushes a filter below the projections it reads by substituting
+    their expressions, so a filter on a decoded field would decode every symbol
+    a second time.  An always-true filter on the partition id is not
+    deterministic, and filters above it are not pushed through it, so each
+    derived column is computed once.
+    """
+    return df.filter(F.spark_partition_id() >= 0)
+
+
 def decode(df: DataFrame, symbol_col: str = "symbol") -> DataFrame:
     """Add every decoded symbol field as a top-level column."""
     return with_decoded_symbol(df, symbol_col)

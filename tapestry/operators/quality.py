@@ -176,6 +176,7 @@ def warning_rows(lines: DataFrame, date_col: str, book: CodeBook | None) -> Data
     decoded = lines if book is None else ingest.decode_and_label(
         lines.select(date_col, "symbol", "source_file", "source_row"), book
     )
+    decoded = ingest.computed_once(decoded)
     no_date = F.col(date_col).isNull()
     warning = F.concat_ws("; ", F.col("warning"), F.when(no_date, F.lit("unparseable date")))
     return decoded.filter(~F.col("parse_ok") | F.col("warning").isNotNull() | no_date).select(

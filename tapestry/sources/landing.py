@@ -10,6 +10,7 @@ so nothing is inferred and a drifting file cannot change a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
     StringType,
@@ -92,12 +93,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     rows are dealt round-robin over all cores first so that work runs in
     parallel.  A landing folder of many files already splits finely and is
     read as it is, with no extra shuffle.
+
+    The always-true filter on the partition id after the spread is not
+    deterministic, so Catalyst keeps later filters (which read parsed and
+    decoded columns) above it instead of pushing them back into the single
+    scan task; column pruning still reaches the scan.
     """
     df = spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name in ROW_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
+            df = df.repartition(cores).filter(F.spark_partition_id() >= 0)
     return df
 
 
