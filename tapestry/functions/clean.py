@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -43,12 +43,22 @@ TIME_LAYOUTS = [
     (2, False, False, False),
 ]
 
-ZONE_WORD = r"(?i)^(.*\S)\s(?!(?:AM|PM)$)[A-Za-z]+$"
+# A trailing zone word such as " EDT" after a non-blank reading; AM/PM is not a zone.
+ZONE_WORD = r"(?i)(?<=\S)\s(?!(?:AM|PM)$)[A-Za-z]+$"
+
+
+# Whitespace removed from both ends of a cell: space, tab, newline, vertical tab,
+# form feed and carriage return (the characters of the regex class \s).
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def strip(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing whitespace (spaces, tabs, line breaks).
+
+    A plain character trim, not a regular expression: it runs on every cell
+    of every report line.
+    """
+    return F.trim(_col(c), F.lit(WHITESPACE))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -124,8 +134,11 @@ _TIME_SHAPE = (
 
 def drop_zone_word(c: Column | str) -> Column:
     """'06/26/26 06:45 PM EDT' -> '06/26/26 06:45 PM'; AM/PM itself is kept."""
-    s = strip(c)
-    return F.when(s.rlike(ZONE_WORD), F.regexp_extract(s, ZONE_WORD, 1)).otherwise(s)
+    return F.regexp_replace(strip(c), ZONE_WORD, "")
+
+
+# Separators between the numeric fields of a report time.
+TIME_FIELD_SEPARATORS = r"[/:.\s]+"
 
 
 def parse_wallclock(c: Column | str) -> Column:
@@ -134,9 +147,25 @@ def parse_wallclock(c: Column | str) -> Column:
     Accepted layouts (TIME_LAYOUTS): twelve-hour times with two-digit years and
     optional seconds and fraction, four-digit years without seconds or with
     seconds and fraction, and a 24-hour time with a two-digit year.
+
+    On a DataFrame, prefer :func:`with_wallclock`, which splits the text once.
     """
     s = drop_zone_word(c)
-    parts = F.split(s, r"[/:.\s]+")
+    return _wallclock(s, F.split(s, TIME_FIELD_SEPARATORS))
+
+
+def with_wallclock(df: DataFrame, src: str, out: str) -> DataFrame:
+    """Add column `out`, the :func:`parse_wallclock` reading of column `src`.
+
+    The text and its fields are projected once as their own columns, so the
+    checks and fields of the reading do not each repeat the regex split.
+    """
+    text, parts = f"_{out}_text", f"_{out}_parts"
+    staged = df.withColumn(text, drop_zone_word(src)).withColumn(parts, F.split(F.col(text), TIME_FIELD_SEPARATORS))
+    return staged.withColumn(out, _wallclock(F.col(text), F.col(parts))).drop(text, parts)
+
+
+def _wallclock(s: Column, parts: Column) -> Column:
     last = F.upper(F.element_at(parts, -1))
     twelve = last.isin("AM", "PM")
     numbers = F.size(parts) - F.when(twelve, 1).otherwise(0)  # 5, 6 or 7 fields
@@ -174,19 +203,14 @@ def parse_wallclock(c: Column | str) -> Column:
 
 # A report date embedded in a landed file name, as in ..._2026_06_26_.csv
 FILE_DATE = r"_([0-9]{4})_([0-9]{2})_([0-9]{2})_"
+# The same date as one group, YYYY_MM_DD; a missing or impossible date reads as null.
+FILE_DATE_TEXT = r"_([0-9]{4}_[0-9]{2}_[0-9]{2})_"
 
 
 def file_date(name: Column | str) -> Column:
     """Date of the first _YYYY_MM_DD_ in a file name; null if absent or invalid."""
-    n = _col(name)
-    return F.when(
-        n.rlike(FILE_DATE),
-        _iso_date(
-            F.regexp_extract(n, FILE_DATE, 1).try_cast("int"),
-            F.regexp_extract(n, FILE_DATE, 2).try_cast("int"),
-            F.regexp_extract(n, FILE_DATE, 3).try_cast("int"),
-        ),
-    )
+    found = F.regexp_extract(_col(name), FILE_DATE_TEXT, 1)
+    return F.translate(found, "_", "-").try_cast("date")
 
 
 MARKET = "daily-market"

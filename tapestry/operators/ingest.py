@@ -137,11 +137,13 @@ def computed_once(df: DataFrame) -> DataFrame:
 
     Catalyst pushes a filter below the projections it reads by substituting
     their expressions, so a filter on a decoded field would decode every symbol
-    a second time.  An always-true filter on the partition id is not
-    deterministic, and filters above it are not pushed through it, so each
-    derived column is computed once.
+    a second time.  A filter is never pushed through a projection that holds a
+    non-deterministic expression, so the partition id is projected beside the
+    derived columns and an always-true filter on it keeps that projection (and
+    every later filter, which Catalyst merges into this one) above them.
     """
-    return df.filter(F.spark_partition_id() >= 0)
+    marked = df.withColumn("_partition", F.spark_partition_id())
+    return marked.filter(F.col("_partition") >= 0).drop("_partition")
 
 
 def decode(df: DataFrame, symbol_col: str = "symbol") -> DataFrame:
@@ -165,7 +167,7 @@ def notional(qty: str, price: str) -> F.Column:
 
 def market_lines(market_rows: DataFrame) -> DataFrame:
     """Typed market report lines, before the upsert; business_date may be null."""
-    rows = family_rows(market_rows, clean.MARKET, MARKET_CELLS)
+    rows = clean.with_wallclock(family_rows(market_rows, clean.MARKET, MARKET_CELLS), "maturity", "maturity_ts")
     return rows.select(
         clean.parse_date("business_date").alias("business_date"),
         clean.clean_symbol("symbol").alias("symbol"),
@@ -176,7 +178,7 @@ def market_lines(market_rows: DataFrame) -> DataFrame:
         clean.parse_price("low_price").alias("low_price"),
         clean.parse_price("settlement_price").alias("settlement_price"),
         F.col("maturity").alias("maturity_raw"),
-        clean.parse_wallclock("maturity").alias("maturity_ts"),
+        "maturity_ts",
         "source_file",
         "source_row",
     )
@@ -221,14 +223,16 @@ def market_table(market_rows: DataFrame, book: CodeBook) -> DataFrame:
 
 def settlement_lines(settlement_rows: DataFrame) -> DataFrame:
     """Typed settlement lines dated by file name, before the upsert."""
-    rows = family_rows(settlement_rows, clean.SETTLEMENT, SETTLEMENT_CELLS)
+    rows = clean.with_wallclock(
+        family_rows(settlement_rows, clean.SETTLEMENT, SETTLEMENT_CELLS), "settled_at", "settlement_ts"
+    )
     return rows.select(
         clean.file_date("source_file").alias("report_date"),
         "market_name",
         clean.clean_symbol("ticker").alias("symbol"),
         "status",
         F.col("settled_at").alias("settlement_raw"),
-        clean.parse_wallclock("settled_at").alias("settlement_ts"),
+        "settlement_ts",
         clean.parse_price("price").alias("settlement_price"),
         "source_file",
         "source_row",
@@ -247,13 +251,13 @@ def settlement_table(settlement_rows: DataFrame, book: CodeBook) -> DataFrame:
 
 def trade_lines(tape_rows: DataFrame) -> DataFrame:
     """Typed tape lines dated by file name."""
-    rows = family_rows(tape_rows, clean.TAPE, TAPE_CELLS)
+    rows = clean.with_wallclock(family_rows(tape_rows, clean.TAPE, TAPE_CELLS), "transaction_time", "transaction_ts")
     return rows.select(
         clean.file_date("source_file").alias("report_date"),
         F.col("business_date").alias("business_date_raw"),
         clean.clean_symbol("symbol").alias("symbol"),
         F.col("transaction_time").alias("transaction_raw"),
-        clean.parse_wallclock("transaction_time").alias("transaction_ts"),
+        "transaction_ts",
         clean.parse_price("last_price").alias("price"),
         clean.parse_count("last_quantity").alias("quantity"),
         "source_file",
