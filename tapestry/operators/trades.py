@@ -161,3 +161,55 @@ def daily_league_volume(t: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("contracts"),
         F.coalesce(F.sum("notional_at_price"), F.lit(0)).cast(MONEY_TYPE).alias("notional"),
     )
+
+
+def symbol_lifecycle(market: DataFrame, trades: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per symbol: when it was listed, traded and settled, with day and trade counts.
+
+    Each table is reduced to one row per symbol first (Spark aggregates inside
+    each task before the shuffle), and only those per-symbol rows are joined,
+    so a symbol with a great many trades or listings sends one row per task,
+    not its rows.  A symbol seen in any table appears once; counts it lacks
+    are 0 and dates it lacks are null.  ``days_to_settle`` counts days from
+    its first listing to its first settlement report.
+    """
+    listed = market.groupBy("symbol").agg(
+        F.any_value("league_raw").alias("_m_league"),
+        F.any_value("event_id").alias("_m_event"),
+        F.min("business_date").alias("first_listed"),
+        F.max("business_date").alias("last_listed"),
+        F.count(F.lit(1)).alias("days_listed"),
+        F.count_if(F.col("trade_volume") > 0).alias("days_traded"),
+    )
+    traded = trades.groupBy("symbol").agg(
+        F.any_value("league_raw").alias("_t_league"),
+        F.any_value("event_id").alias("_t_event"),
+        F.min("report_date").alias("first_traded"),
+        F.max("report_date").alias("last_traded"),
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("quantity").alias("contracts"),
+    )
+    settled = settlements.groupBy("symbol").agg(
+        F.any_value("league_raw").alias("_s_league"),
+        F.any_value("event_id").alias("_s_event"),
+        F.min("report_date").alias("first_settled"),
+        F.count(F.lit(1)).alias("settlements"),
+    )
+    joined = listed.join(traded, "symbol", "full").join(settled, "symbol", "full")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "symbol",
+        F.coalesce("_m_league", "_t_league", "_s_league").alias("league_raw"),
+        F.coalesce("_m_event", "_t_event", "_s_event").alias("event_id"),
+        "first_listed",
+        "last_listed",
+        F.coalesce("days_listed", zero).alias("days_listed"),
+        F.coalesce("days_traded", zero).alias("days_traded"),
+        "first_traded",
+        "last_traded",
+        F.coalesce("trades", zero).alias("trades"),
+        F.coalesce(F.col("contracts").cast("bigint"), zero).alias("contracts"),
+        "first_settled",
+        F.coalesce("settlements", zero).alias("settlements"),
+        F.datediff("first_settled", "first_listed").alias("days_to_settle"),
+    )

@@ -153,6 +153,43 @@ FROM t WHERE symbol = (SELECT symbol FROM pick) AND transaction_ts IS NOT NULL
 )
 
 
+def symbol_lifecycle(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Per symbol: first and last listing, first and last trade, first settlement, and counts."""
+    rt = ReportTables(spark, landing_dir)
+    return tr.symbol_lifecycle(rt.market, rt.trades, rt.settlements)
+
+
+SYMBOL_LIFECYCLE_SQL = (
+    REPORT_TABLES_SQL
+    + """,
+ml AS (
+  SELECT symbol, any_value(league_raw) AS league_raw, any_value(event_id) AS event_id,
+         min(business_date) AS first_listed, max(business_date) AS last_listed, count(*) AS days_listed,
+         count(*) FILTER (WHERE trade_volume > 0) AS days_traded
+  FROM m GROUP BY symbol
+),
+tl AS (
+  SELECT symbol, any_value(league_raw) AS league_raw, any_value(event_id) AS event_id,
+         min(report_date) AS first_traded, max(report_date) AS last_traded, count(*) AS trades,
+         sum(quantity) AS contracts
+  FROM t GROUP BY symbol
+),
+sl AS (
+  SELECT symbol, any_value(league_raw) AS league_raw, any_value(event_id) AS event_id,
+         min(report_date) AS first_settled, count(*) AS settlements
+  FROM s GROUP BY symbol
+)
+SELECT symbol, coalesce(ml.league_raw, tl.league_raw, sl.league_raw) AS league_raw,
+       coalesce(ml.event_id, tl.event_id, sl.event_id) AS event_id,
+       first_listed, last_listed, coalesce(days_listed, 0) AS days_listed, coalesce(days_traded, 0) AS days_traded,
+       first_traded, last_traded, coalesce(trades, 0) AS trades, CAST(coalesce(contracts, 0) AS BIGINT) AS contracts,
+       first_settled, coalesce(settlements, 0) AS settlements,
+       date_diff('day', first_listed, first_settled) AS days_to_settle
+FROM ml FULL JOIN tl USING (symbol) FULL JOIN sl USING (symbol)
+"""
+)
+
+
 def daily_league_volume(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Trades, contracts and notional per (report_date, league code) of the tape, null league kept."""
     return tr.daily_league_volume(_t(spark, landing_dir))
