@@ -49,11 +49,24 @@ def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame | N
         return None
 
 
+def by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    Without this every write task opens a file in every partition it holds
+    rows for, so a table gets (tasks x partitions) small files.  The rebalance
+    hint shuffles rows by the partition columns and lets adaptive execution
+    merge small shuffle partitions and split a skewed one (a date or a file
+    that holds a large share of the rows) over several tasks, so each output
+    partition gets few, well-sized files and no single task writes a hot one.
+    """
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
+
+
 def _stage(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     """Write `df` to a fresh staging folder and read it back, cutting its lineage."""
     spark = df.sparkSession
     path = scratch_dir(spark, "stage")
-    writer = df.write.mode("overwrite")
+    writer = by_partition(df, partition_cols).write.mode("overwrite")
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
@@ -70,7 +83,8 @@ def overwrite_partitions(
     """
     staged = _stage(df, partition_cols) if stage else df
     (
-        staged.write.mode("overwrite")
+        by_partition(staged, partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(table_path(store_dir, name))
