@@ -8,6 +8,22 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Largest generated Java method (bytes of bytecode) kept in whole-stage code.
+# The parse and decode projections of the report lines generate large methods,
+# and the JVM does not JIT-compile a method over 8000 bytes: such a method runs
+# in the bytecode interpreter, several times slower.  With this limit Spark
+# falls back to per-operator generated code for an oversized stage instead,
+# which the JVM compiles.  Spark's own default is 65535.
+HUGE_METHOD_KEY = "spark.sql.codegen.hugeMethodLimit"
+HUGE_METHOD_LIMIT = "8000"
+SPARK_DEFAULT_HUGE_METHOD_LIMIT = "65535"
+
+
+def tune(spark: SparkSession) -> None:
+    """Apply the code-size limit above unless the session already sets its own."""
+    if spark.conf.get(HUGE_METHOD_KEY, SPARK_DEFAULT_HUGE_METHOD_LIMIT) == SPARK_DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(HUGE_METHOD_KEY, HUGE_METHOD_LIMIT)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from tapestry.session import tune
+
 
 def _strings(*names: str) -> list[StructField]:
     return [StructField(n, StringType()) for n in names]
@@ -108,11 +110,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Landing:
-    """Lazy handles on every table of one landing folder."""
+    """Lazy handles on every table of one landing folder.
+
+    Opening a landing folder applies :func:`tapestry.session.tune` to the
+    session, since every job over it parses and decodes report lines.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        tune(spark)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
