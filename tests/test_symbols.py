@@ -95,3 +95,36 @@ def test_labels(decoded):
 def test_decoding_keeps_every_row(spark, book):
     df = spark.createDataFrame([(s,) for s, _ in CASES] * 2, "symbol string")
     assert ingest.decode_and_label(df, book, outcomes=True).count() == 2 * len(CASES)
+
+
+# Odd token runs around the line token: short digit runs, letters glued to it,
+# empty tokens, two line tokens, and a line token standing where the event is.
+ODD_RESTS = [
+    "EV-P12-P123",
+    "EV-XP123-P1234",
+    "EV-P123X-P456",
+    "EV--P789",
+    "EV-A--GTE-P00055-P00100",
+    "P123-EV",
+    "EV-P-P00-P000",
+    "EV-GTE",
+    "EV",
+]
+
+
+def _first_line_position(rest: str) -> int:
+    """Brute force: 1-based index of the first token that is P plus three or more digits."""
+    for i, tok in enumerate(rest.split("-"), start=1):
+        if len(tok) >= 4 and tok[0] == "P" and tok[1:].isdigit() and tok[1:].isascii():
+            return i
+    return 0
+
+
+def test_line_position_matches_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from tapestry.functions.symbols import _line_position
+
+    df = spark.createDataFrame([(r,) for r in ODD_RESTS], "rest string")
+    got = {r.rest: r.pos for r in df.select("rest", _line_position(F.split("rest", "-", -1)).alias("pos")).collect()}
+    assert got == {r: _first_line_position(r) for r in ODD_RESTS}
