@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tapestry.functions.clean import MONEY_TYPE
 from tapestry.functions.periods import period_of
+from tapestry.functions.symbols import with_decoded_symbol
 from tapestry.operators.market import zero_filled
 from tapestry.operators.ranking import number_rows
 
@@ -166,50 +167,71 @@ def daily_league_volume(t: DataFrame) -> DataFrame:
 def symbol_lifecycle(market: DataFrame, trades: DataFrame, settlements: DataFrame) -> DataFrame:
     """Per symbol: when it was listed, traded and settled, with day and trade counts.
 
-    Each table is reduced to one row per symbol first (Spark aggregates inside
-    each task before the shuffle), and only those per-symbol rows are joined,
-    so a symbol with a great many trades or listings sends one row per task,
-    not its rows.  A symbol seen in any table appears once; counts it lacks
-    are 0 and dates it lacks are null.  ``days_to_settle`` counts days from
-    its first listing to its first settlement report.
+    The three tables are projected onto one shape (each fills only its own
+    columns) and unioned, then grouped by symbol once.  Spark reduces each task
+    to one row per symbol before the single shuffle, so a symbol with a great
+    many trades or listings sends one row per task, and no join is needed.  A
+    symbol seen in any table appears once; counts it lacks are 0 and dates it
+    lacks are null.  ``days_to_settle`` counts days from its first listing to
+    its first settlement report.
     """
-    listed = market.groupBy("symbol").agg(
-        F.any_value("league_raw").alias("_m_league"),
-        F.any_value("event_id").alias("_m_event"),
-        F.min("business_date").alias("first_listed"),
-        F.max("business_date").alias("last_listed"),
-        F.count(F.lit(1)).alias("days_listed"),
-        F.count_if(F.col("trade_volume") > 0).alias("days_traded"),
-    )
-    traded = trades.groupBy("symbol").agg(
-        F.any_value("league_raw").alias("_t_league"),
-        F.any_value("event_id").alias("_t_event"),
-        F.min("report_date").alias("first_traded"),
-        F.max("report_date").alias("last_traded"),
-        F.count(F.lit(1)).alias("trades"),
-        F.sum("quantity").alias("contracts"),
-    )
-    settled = settlements.groupBy("symbol").agg(
-        F.any_value("league_raw").alias("_s_league"),
-        F.any_value("event_id").alias("_s_event"),
-        F.min("report_date").alias("first_settled"),
-        F.count(F.lit(1)).alias("settlements"),
-    )
-    joined = listed.join(traded, "symbol", "full").join(settled, "symbol", "full")
-    zero = F.lit(0).cast("bigint")
-    return joined.select(
+    one, zero = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    no_date, no_count = F.lit(None).cast("date"), F.lit(None).cast("bigint")
+
+    def shaped(df: DataFrame, listed, traded_day, traded, quantity, settled) -> DataFrame:
+        return df.select(
+            "symbol",
+            listed.alias("_listed"),
+            F.when(listed.isNotNull(), one).otherwise(zero).alias("_listed_n"),
+            traded_day.alias("_traded_day_n"),
+            traded.alias("_traded"),
+            F.when(traded.isNotNull(), one).otherwise(zero).alias("_trades_n"),
+            quantity.alias("_quantity"),
+            settled.alias("_settled"),
+            F.when(settled.isNotNull(), one).otherwise(zero).alias("_settled_n"),
+        )
+
+    rows = (
+        shaped(
+            market,
+            F.col("business_date"),
+            F.when(F.col("trade_volume") > 0, one).otherwise(zero),
+            no_date,
+            no_count,
+            no_date,
+        )
+        .unionByName(shaped(trades, no_date, zero, F.col("report_date"), F.col("quantity").cast("bigint"), no_date))
+        .unionByName(shaped(settlements, no_date, zero, no_date, no_count, F.col("report_date")))
+    )
+    per_symbol = rows.groupBy("symbol").agg(
+        F.min("_listed").alias("first_listed"),
+        F.max("_listed").alias("last_listed"),
+        F.sum("_listed_n").alias("days_listed"),
+        F.sum("_traded_day_n").alias("days_traded"),
+        F.min("_traded").alias("first_traded"),
+        F.max("_traded").alias("last_traded"),
+        F.sum("_trades_n").alias("trades"),
+        F.coalesce(F.sum("_quantity"), zero).alias("contracts"),
+        F.min("_settled").alias("first_settled"),
+        F.sum("_settled_n").alias("settlements"),
+    )
+    # League and event are decoded from the symbol, so they are added to the one
+    # row per symbol; the aggregate then keeps only fixed-width buffers (dates and
+    # counts), which Spark hashes instead of sorting every row first.
+    decoded = with_decoded_symbol(per_symbol, "symbol")
+    return decoded.select(
         "symbol",
-        F.coalesce("_m_league", "_t_league", "_s_league").alias("league_raw"),
-        F.coalesce("_m_event", "_t_event", "_s_event").alias("event_id"),
+        "league_raw",
+        "event_id",
         "first_listed",
         "last_listed",
-        F.coalesce("days_listed", zero).alias("days_listed"),
-        F.coalesce("days_traded", zero).alias("days_traded"),
+        "days_listed",
+        "days_traded",
         "first_traded",
         "last_traded",
-        F.coalesce("trades", zero).alias("trades"),
-        F.coalesce(F.col("contracts").cast("bigint"), zero).alias("contracts"),
+        "trades",
+        "contracts",
         "first_settled",
-        F.coalesce("settlements", zero).alias("settlements"),
+        "settlements",
         F.datediff("first_settled", "first_listed").alias("days_to_settle"),
     )
