@@ -114,12 +114,10 @@ def attach_verified_names(m: DataFrame, names: DataFrame) -> DataFrame:
 
 def describe_contracts(t: DataFrame, names: DataFrame) -> DataFrame:
     """A readable description per distinct tape symbol: market, name or code, line."""
-    symbols = t.groupBy("symbol").agg(
-        F.any_value("market").alias("market"),
-        F.any_value("league_raw").alias("league_raw"),
-        F.any_value("outcome_code").alias("outcome_code"),
-        F.any_value("line").alias("line"),
-    )
+    # Market label, league, outcome and line are all read from the symbol, so
+    # the distinct rows of these columns are one row per symbol; a distinct has
+    # no aggregate buffer, so Spark hashes it rather than sorting every row.
+    symbols = t.select("symbol", "market", "league_raw", "outcome_code", "line").distinct()
     vn = names.select(
         F.col("league_raw").alias("_vn_league"), F.col("outcome_code").alias("_vn_code"), F.col("name").alias("_vn_name")
     )
