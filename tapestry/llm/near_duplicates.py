@@ -67,7 +67,7 @@ def keys(runs: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, set size, set digest (null without words) and keys of every document."""
+    """doc_id, text digest, set size, set digest (null without words) and keys of every document."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,10 +77,10 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
                 rows.append((len(runs), xxhash.xxh3_128_digest(runs.tobytes()), keys(runs)) if len(runs) else (0, None, None))
             columns = zip(*rows) if rows else [()] * 3
             kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()))
-            yield pa.record_batch([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds))], names=["doc_id", "n_shingles", "node", "keys"])
+            yield pa.record_batch([batch["doc_id"], batch["digest"], *(pa.array(c, k) for c, k in zip(columns, kinds))], names=["doc_id", "digest", "n_shingles", "node", "keys"])
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(sketched, "doc_id long, n_shingles long, node binary, keys array<long>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"), "text")
+    return rows.mapInArrow(sketched, "doc_id long, digest long, n_shingles long, node binary, keys array<long>")
 
 
 def similar_sets(queries: list[int], sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
@@ -162,6 +162,19 @@ def _links(docs: DataFrame, classes: DataFrame, width: int, similarity: int, blo
     return links.union(saved(_linked(asked.union(met), similarity), "similar"))
 
 
+def grouped(docs: DataFrame, width: int = 5, similarity: int = 80, block: int = BLOCK) -> DataFrame:
+    """doc_id, text digest, n_shingles, and each row's group with its least doc_id; null without words."""
+    found = saved(sketches(docs, width), "sketches")
+    worded = found.filter(F.col("node").isNotNull())
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "n_shingles", "keys")).alias("first")
+    classes = saved(worded.groupBy("node").agg(first).select("node", "first.doc_id", "first.n_shingles", "first.keys"), "classes")
+    labels = saved(components(_links(docs, classes, width, similarity, block)), "components")
+    nodes = classes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    least = nodes.groupBy("label").agg(F.min("doc_id").alias("least_id"))
+    nodes = saved(nodes.join(least, "label").select("node", "label", "least_id"), "members")
+    return found.drop("keys").join(nodes, "node", "left").drop("node")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 80, block: int = BLOCK) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document.
 
@@ -169,20 +182,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 80, block
     is kept.  Documents without words are linked with nothing.  Rows with equal
     texts are linked even where ids repeat or are null.  An empty table gives no rows.
     """
-    found = saved(sketches(docs, width), "sketches")
-    worded = found.filter(F.col("node").isNotNull())
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "n_shingles", "keys")).alias("first")
-    classes = saved(worded.groupBy("node").agg(first).select("node", "first.doc_id", "first.n_shingles", "first.keys"), "classes")
-    labels = saved(components(_links(docs, classes, width, similarity, block)), "components")
-    nodes = classes.select("node", "doc_id").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    least = nodes.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    nodes = saved(nodes.join(least, "label").select("node", "component_id"), "members")
-    rows = found.drop("keys").join(nodes, "node", "left")
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    component = F.when(F.col("label").isNull(), F.col("doc_id")).otherwise(F.col("least_id"))
+    rows = grouped(docs, width, similarity, block).withColumn("component_id", component)
+    return rows.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
-    """One document of each group, with all its columns."""
-    gone = near_duplicates(docs, width, similarity).filter("not kept").select("doc_id").distinct()
-    return docs.join(gone.withColumnRenamed("doc_id", "gone_id"), F.col("doc_id") == F.col("gone_id"), "left_anti")
+    """One document of each group, with all its columns: that with the least doc_id, null last.
+
+    Documents without words stay.  Rows that agree in doc_id and text count as one.
+    """
+    rows = saved(grouped(docs, width, similarity), "groups")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first")
+    winners = rows.filter("label is not null").groupBy("label").agg(first).select("first.doc_id", "first.digest")
+    staying = saved(winners.union(rows.filter("label is null").select("doc_id", "digest")), "staying")
+    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    return beside(whole, staying, ("doc_id", "digest"), "left_semi").dropDuplicates(["doc_id", "digest"]).select("document.*")

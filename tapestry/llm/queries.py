@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tapestry.llm import fingerprints, mixing, near_duplicates, packing, quality_rules
+from tapestry.llm import fingerprints, html_text, line_dedup, mixing, near_duplicates, packing, personal_data, preference_ranking, quality_rules, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +43,36 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document, by sets of two-word shingles."""
     return near_duplicates.near_duplicates(documents(spark, folder), width=2)
+
+
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, learnt from the quality labels."""
+    return preference_ranking.score_quality(documents(spark, folder), labels(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of every document, learnt from the toxicity labels."""
+    return toxicity.score_toxicity(documents(spark, folder), labels(spark, folder))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats."""
+    return line_dedup.without_repeated_lines(documents(spark, folder))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, a checksum of the fixed-format spans, and all spans of every document."""
+    found = personal_data.find(documents(spark, folder))
+    base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE))
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    digest = F.sha2(personal_data.listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))

@@ -34,3 +34,16 @@ def beside(rows: DataFrame, other: DataFrame, keys: tuple[str, ...], how: str =
     names = {k: f"other_{k}" for k in keys}
     match = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(v)) for k, v in names.items()))
     return rows.join(other.withColumnsRenamed(names), match, how).drop(*names.values())
+
+
+def grouped(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Rows joined with the group that has their key; `many` is the group's number of rows.
+
+    Groups that hold over a thousandth of all grouped rows number less than a thousand,
+    so they are broadcast, and none of them is gathered in one task.
+    """
+    total = groups.agg(F.sum("many")).first()[0] or 0
+    large = F.col("many") * 1000 > total
+    hot = F.broadcast(groups.filter(large))
+    rest = rows.join(hot.select(key), key, "left_anti").join(groups.filter(~large), key)
+    return rows.join(hot, key).unionByName(rest)

@@ -50,3 +50,11 @@ def test_long_chains_join(spark):
     order = np.random.RandomState(1).permutation(n).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
     assert {r.label for r in components(links).collect()} == {0}
+
+
+def test_one_document_of_each_group_stays(spark):
+    schema = "doc_id long, text string, digest int"
+    rows = [(3, "a b c d e f", 1), (2, "a b c d e f", 2), (2, "a b c d e f", 2), (None, "a b c d e f", 3), (None, "x y", 4), (2, "other", 5), (9, None, 6), (8, "", 7)]
+    found = nd.without_near_duplicates(spark.createDataFrame(rows, schema))
+    assert found.columns == ["doc_id", "text", "digest"]
+    assert sorted(r.digest for r in found.collect()) == [2, 4, 5, 6, 7]
