@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are trained, one on ordinary text and one on toxic
 passages.  Toxic documents consist mostly of ordinary words, so their passages are
-the words whose beginnings are many times more frequent in toxic documents.  Each
+the words whose beginnings are many times more frequent there than elsewhere.  Each
 word of a text is a window: where the toxic dictionary compresses it to fewer bytes
 than the ordinary one, it resembles toxic text.  A document's score comes from how
 many windows pass each of several byte thresholds, calibrated on labelled texts.
@@ -25,8 +25,10 @@ THRESHOLD = 0.3
 #: Labelled documents to learn from, for each label.
 MOST_LABELLED = 3000
 DICTIONARY_BYTES = 32_768
+#: Letters that words of one stem share, and how many times more frequent they are in toxic documents.
 BEGINNING = 5
-GAINS = (2, 3, 4, 5)
+TELLING = 15
+GAINS = (1, 2, 3, 4, 6)
 #: Blanks before each window.  They compress alike with both dictionaries and keep
 #: short windows from being stored uncompressed.
 FRAME = b" " * 24
@@ -56,7 +58,7 @@ class Distance:
 
 def features(text: str, distance: Distance) -> list[float]:
     """Log shares of the windows that reach each gain, with a prior for short texts."""
-    gains = distance(text.split())
+    gains = distance(text.lower().split())
     return [1.0, *(np.log((np.count_nonzero(gains >= g) + 0.2) / (len(gains) + 40)) for g in GAINS), np.log(len(gains) + 40)]
 
 
@@ -72,7 +74,9 @@ class Classifier:
 
 
 def _dictionary(words: list[str]) -> bytes:
+    """A trained dictionary; few samples are repeated, as training needs many times its size."""
     samples = [f" {' '.join(x)} ".encode("utf-8", "replace") for x in batched(words, 12)]
+    samples *= 1 + 10 * DICTIONARY_BYTES // (1 + sum(map(len, samples)))
     return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=64, d=8, level=19).as_bytes()
 
 
@@ -82,13 +86,18 @@ def learn(ordinary: list[str], toxic: list[str], share: float) -> Classifier | N
     `share` is the share of toxic documents outside the sample, where both labels may
     be drawn in other proportions.  None where there are too few labelled texts to train a dictionary.
     """
-    begin = lambda word: word.lower()[:BEGINNING]
-    plain, seen = Counter(), Counter()
-    for texts, counts in ((ordinary[::2], plain), (toxic[::2], seen)):
-        for text in texts:
-            counts.update({begin(w) for w in text.split() if len(w) >= BEGINNING - 1})
-    ratio = 10 * len(toxic[::2]) / max(len(ordinary[::2]), 1)
-    telling = {x for x, n in seen.items() if n >= 5 and n > ratio * (plain[x] + 1)}
+    begin = lambda word: word[:BEGINNING]
+    ordinary, toxic = ([t.lower() for t in texts] for texts in (ordinary, toxic))
+    plain, seen, holding = Counter(), Counter(), Counter()
+    for text in ordinary[::2]:
+        plain.update(map(begin, text.split()))
+    for text in toxic[::2]:
+        found = Counter(map(begin, text.split()))
+        seen.update(found)
+        holding.update(found.keys())
+    ratio = TELLING * seen.total() / max(plain.total(), 1)
+    least = min(5, 2 + len(toxic) // 100)
+    telling = {x for x, n in seen.items() if holding[x] >= least and n > ratio * (plain[x] + 1)}
     passages = [w for t in toxic[::2] for w in t.split() if begin(w) in telling]
     language = [w for t in ordinary[::2] for w in t.split()][:: max(1, len(ordinary) // 500)]
     try:
