@@ -90,11 +90,13 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Ids of distinct lines that differ by one word from a line that begins earlier."""
     texts = _wanted_words(docs, lines)
     keys = saved(_neighbourhood(texts), "variants")
+    shared = saved(keys.groupBy("key").agg(F.count("*").alias("many")).filter("many > 1"), "shared-keys")
+    keys = saved(grouped(keys, shared, "key"), "shared-variants")
     earliest = lambda role: F.min(F.when(F.col("role") == role, F.struct("place", "id"))).alias(role)
     groups = keys.groupBy("key").agg(F.count("*").alias("many"), *map(earliest, ("replaced", "longer", "shorter")))
-    groups = saved(groups.filter("many > 1 and (replaced is not null or (longer is not null and shorter is not null))"), "variant-groups")
+    groups = saved(groups.filter("replaced is not null or (longer is not null and shorter is not null)"), "variant-groups")
     partner = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = grouped(keys, groups, "key").select("id", "place", partner.alias("partner")).filter("partner.place < place")
+    pairs = grouped(keys.drop("many"), groups, "key").select("id", "place", partner.alias("partner")).filter("partner.place < place")
     pairs = pairs.select("id", F.col("partner.id").alias("other")).distinct()
     pairs = pairs.join(texts.select("id", "words"), "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
     return pairs.filter(_one_word_apart(F.col("words"), F.col("other_words"))).select("id").distinct()
