@@ -30,19 +30,6 @@ MONEY_TYPE = DecimalType(38, 4)
 # A plain finite decimal number, optionally signed and with an exponent.
 FINITE_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# Time layouts, tried in this order:
-#   M/d/yy h:mm:ss.fraction a, M/d/yyyy h:mm:ss.fraction a, M/d/yy h:mm:ss a,
-#   M/d/yy h:mm a, M/d/yyyy h:mm a, M/d/yy H:mm.
-# Each entry is (year digits, has seconds, has fraction, twelve-hour clock).
-TIME_LAYOUTS = [
-    (2, True, True, True),
-    (4, True, True, True),
-    (2, True, False, True),
-    (2, False, False, True),
-    (4, False, False, True),
-    (2, False, False, False),
-]
-
 # A trailing zone word such as " EDT" after a non-blank reading; AM/PM is not a zone.
 ZONE_WORD = r"(?i)(?<=\S)\s(?!(?:AM|PM)$)[A-Za-z]+$"
 
@@ -144,9 +131,8 @@ TIME_FIELD_SEPARATORS = r"[/:.\s]+"
 def parse_wallclock(c: Column | str) -> Column:
     """Eastern wall-clock report time as TIMESTAMP_NTZ, or null when unreadable.
 
-    Accepted layouts (TIME_LAYOUTS): twelve-hour times with two-digit years and
-    optional seconds and fraction, four-digit years without seconds or with
-    seconds and fraction, and a 24-hour time with a two-digit year.
+    Twelve-hour times may carry seconds and a fraction and a year of two or four
+    digits; a 24-hour time has hours, minutes and a two-digit year.
 
     On a DataFrame, prefer :func:`with_wallclock`, which splits the text once.
     """
@@ -173,10 +159,7 @@ def _wallclock(s: Column, parts: Column) -> Column:
     long_year = F.length(year_text) == 4
     has_seconds = numbers >= 6
     has_fraction = numbers == 7
-    allowed = (
-        F.when(twelve, ~long_year | has_fraction | ~has_seconds)
-        .otherwise(~long_year & ~has_seconds)
-    )
+    allowed = twelve | (~long_year & ~has_seconds)
     hour = F.get(parts, 3).try_cast("int")
     hour_ok = F.when(twelve, (hour >= 1) & (hour <= 12)).otherwise(F.lit(True))
     hour24 = F.when(twelve, hour % 12 + F.when(last == "PM", 12).otherwise(0)).otherwise(hour)
@@ -201,9 +184,7 @@ def _wallclock(s: Column, parts: Column) -> Column:
     )
 
 
-# A report date embedded in a landed file name, as in ..._2026_06_26_.csv
-FILE_DATE = r"_([0-9]{4})_([0-9]{2})_([0-9]{2})_"
-# The same date as one group, YYYY_MM_DD; a missing or impossible date reads as null.
+# The date in a landed file name, as in ..._2026_06_26_.csv; a missing or impossible one reads as null.
 FILE_DATE_TEXT = r"_([0-9]{4}_[0-9]{2}_[0-9]{2})_"
 
 

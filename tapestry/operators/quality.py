@@ -83,9 +83,10 @@ def manifest_backlog(manifest: DataFrame, report_files: DataFrame, start, end) -
     """Published reports dated in [start, end], each marked landed or missing.
 
     Repeated listings of one name collapse to the latest listing; a report has
-    landed when a non-empty file of exactly that name is in the listing.
+    landed when a non-empty file of exactly that name is in the listing.  Entries
+    without a readable date fall in no range.
     """
-    listed = manifest.withColumn("report_date", F.col("report_date").try_cast("date"))
+    listed = manifest.withColumn("report_date", F.col("report_date").try_cast("date")).filter(F.col("report_date").isNotNull())
     if start is not None:
         listed = listed.filter(F.col("report_date") >= F.lit(start).cast("date"))
     if end is not None:
@@ -191,11 +192,11 @@ def warning_rows(lines: DataFrame, date_col: str, book: CodeBook | None) -> Data
 
 
 def file_counts(decoded: DataFrame, family: str, date_col: str) -> DataFrame:
-    """Per source file of one family: rows, fully parsed rows, warned rows, first readable date."""
+    """Per source file of one family: rows, rows whose symbol decodes, warned rows, first readable date."""
     return decoded.groupBy("source_file").agg(
         F.lit(family).alias("_family"),
         F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(F.col("parse_ok") & F.col("warning").isNull()).alias("rows_parsed_ok"),
+        F.count_if("parse_ok").alias("rows_parsed_ok"),
         F.count_if(~F.col("parse_ok") | F.col("warning").isNotNull()).alias("rows_warned"),
         F.min_by(F.col(date_col), F.when(F.col(date_col).isNotNull(), F.col("source_row"))).alias("_first_date"),
     )

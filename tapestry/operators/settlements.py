@@ -15,8 +15,8 @@ SPLIT_LABELS = ("$1.00 (YES resolved)", "$0.00 (NO resolved)", "$0.50 (push / vo
 DIM_LABELS = ("YES ($1)", "NO ($0)", "push ($0.5)", "unknown")
 DIMS = ("league", "market", "source", "league_group")
 
-# A trailing signed spread such as ' -4.5' on a winning-margin market name.
-TRAILING_SPREAD = r"\s*[-+][0-9]+(\.[0-9]+)?\s*$"
+# The spread that ends a winning-margin market name: a space, perhaps a sign, and a number.
+TRAILING_SPREAD = r" +[+-]?\d*\.?\d+ *$"
 WINNER_MARKETS = ["WIN", "WTRN"]
 MARGIN_MARKET = "MOVY"
 

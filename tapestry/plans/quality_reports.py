@@ -70,6 +70,7 @@ MANIFEST_BACKLOG_SQL = """
 WITH latest AS (
   SELECT file_name, family, TRY_CAST(report_date AS DATE) AS report_date, listed_at
   FROM manifest_entries
+  WHERE TRY_CAST(report_date AS DATE) IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY listed_at DESC, href DESC, family DESC) = 1
 )
 SELECT l.file_name, l.family, l.report_date,
@@ -239,7 +240,7 @@ lines AS (
 ),
 per_file AS (
   SELECT l.fam, l.source_file, count(*) AS rows_total,
-         count(*) FILTER (WHERE x.parse_ok AND x.warning IS NULL) AS rows_parsed_ok,
+         count(*) FILTER (WHERE x.parse_ok) AS rows_parsed_ok,
          count(*) FILTER (WHERE NOT x.parse_ok OR x.warning IS NOT NULL) AS rows_warned,
          arg_min(l.d, l.source_row) FILTER (WHERE l.d IS NOT NULL) AS first_date
   FROM lines l JOIN dec x USING (symbol) GROUP BY 1, 2

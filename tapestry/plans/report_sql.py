@@ -309,7 +309,7 @@ win AS (
 ),
 movy AS (
   SELECT league_raw, outcome_code,
-         first(regexp_replace(regexp_replace(nm, '\s*[-+][0-9]+(\.[0-9]+)?\s*$', ''), '^\s+|\s+$', '', 'g')
+         first(regexp_replace(regexp_replace(nm, ' +[+-]?\d*\.?\d+ *$', ''), '^\s+|\s+$', '', 'g')
                ORDER BY report_date, source_file, source_row) AS name,
          'MOVY' AS from_market
   FROM named WHERE market_raw = 'MOVY' GROUP BY 1, 2

@@ -20,41 +20,39 @@ def write_landing(spark, tables: dict[str, list[tuple]], folder: str | None = No
 
 
 CODE_LABELS = [
-    ("league", "MLB", "Major League Baseball", "Baseball"),
-    ("league", "PGA", "Professional Golf Tour", "Golf"),
-    ("market", "WIN", "Game Winner", None),
-    ("market", "MOVY", "Winning Margin", None),
-    ("market", "TRUNS", "Total Runs", None),
-    ("market", "WTRN", "Season Winner", None),
-    ("period", "FG", "Whole Game", None),
-    ("period", "IT5", "Innings 1 to 5", None),
+    ("league", "HKY", "Northern Hockey League", "Hockey"),
+    ("league", "MLB", "Baseball", "Baseball"),
+    ("market", "WIN", "Winner", None),
+    ("market", "MOVY", "Margin", None),
+    ("market", "WTRN", "Champion", None),
+    ("period", "FG", "All Periods", None),
 ]
-TEAM_LABELS = [("MLB", "LARS000", "Los Angeles Dodgers")]
+TEAM_LABELS = [("HKY", "OSLS000", "Oslo Otters")]
 
-SETTLE_FILE = "Daily_Settlement_Report_-__2026_07_05_.csv"
-TAPE_FILE = "Time_and_Sales_Report_-__2026_07_05_.csv"
+SETTLE_FILE = "Daily_Settlement_Report_-__2026_05_19_.csv"
+TAPE_FILE = "Time_and_Sales_Report_-__2026_05_19_.csv"
 
 
-def example_tables() -> dict[str, list[tuple]]:
-    """Two report files dated 2026-07-05: four settlements and three trades (made up for the test)."""
-    landed = datetime.datetime(2026, 7, 6, 6, 0, tzinfo=UTC)
+def hockey_night() -> dict[str, list[tuple]]:
+    """One evening of an invented hockey league: five settlements and four trades, made up for the tests."""
+    landed = datetime.datetime(2026, 5, 20, 9, 30, tzinfo=UTC)
+    names = ["Oslo Otters", "Turku Foxes 2.5", "Riga Rams -1.5", "Over 4.5", "Bergen Bears"]
+    ends = ["WIN-FG-G11-OSLS000", "MOVY-FG-G11-TURS000-GTE-P00025", "MOVY-FG-G12-RIGS000-GTE-P00015", "GOALS-FG-G11-GTE-P00045", "WTRN-FG-G90-BERS000"]
+    prices = ["$0.00", "$1.00", "$0.00", "$0.00", "$0.50"]
+    fills = [(0, "08:05", "$0.30", "12"), (0, "09:10", "$0.45", "8"), (3, "09:40", "$0.70", "30"), (0, "09:55", "$0.50", "20")]
     return {
         "report_files": [
-            (SETTLE_FILE, 400, landed, "Market Name,Ticker,Status,Date and Time of Settlement (ET),Price (USD)"),
-            (TAPE_FILE, 300, landed, "Business Date,Symbol,Transaction Date and Time,Last Price (USD),Last Quantity"),
-            ("Daily_Market_Report_-__2026_07_06_.csv", 0, landed, None),
+            (SETTLE_FILE, 512, landed, "Market Name,Ticker,Status,Date and Time of Settlement (ET),Price (USD)"),
+            (TAPE_FILE, 256, landed, "Business Date,Symbol,Transaction Date and Time,Last Price (USD),Last Quantity"),
+            ("Daily_Market_Report_-__2026_05_19_.csv", 0, landed, None),
         ],
         "settlement_rows": [
-            (SETTLE_FILE, 1, "LA Dodgers", "MLB-WIN-FG-EV1-LARS000", "Settled", "07/05/26 09:30:00.100 PM EDT", "$1.00"),
-            (SETTLE_FILE, 2, "ARI Diamondbacks -4.5", "MLB-MOVY-FG-EV1-ARKS000-GTE-P00045", "Settled",
-             "07/05/26 09:30:01.200 PM EDT", "$0.00"),
-            (SETTLE_FILE, 3, "Over 8.5", "MLB-TRUNS-FG-EV1-GTE-P00085", "Settled", "07/05/26 09:30:02.300 PM EDT", "$1.00"),
-            (SETTLE_FILE, 4, "NYY Yankees", "MLB-WIN-IT5-EV2-NYES000", "Settled", "07/05/26 09:31:00.000 PM EDT", "$0.50"),
+            (SETTLE_FILE, k, name, f"HKY-{end}", "Settled", f"05/19/26 10:4{k}:07.250 PM EDT", price)
+            for k, (name, end, price) in enumerate(zip(names, ends, prices), 1)
         ],
         "tape_rows": [
-            (TAPE_FILE, 1, "20260706", "MLB-WIN-FG-EV1-LARS000", "07/05/26 07:15 PM EDT", "$0.60", "10"),
-            (TAPE_FILE, 2, "20260706", "MLB-WIN-FG-EV1-LARS000", "07/05/26 07:20 PM EDT", "$0.65", "20"),
-            (TAPE_FILE, 3, "20260706", "MLB-TRUNS-FG-EV1-GTE-P00085", "07/05/26 07:25 PM EDT", "$0.40", "5"),
+            (TAPE_FILE, k, "20260520", f"HKY-{ends[at]}", f"05/19/26 {time} PM EDT", price, quantity)
+            for k, (at, time, price, quantity) in enumerate(fills, 1)
         ],
         "code_labels": CODE_LABELS,
         "team_labels": TEAM_LABELS,

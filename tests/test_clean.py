@@ -16,8 +16,8 @@ def one(spark, expr, value):
     [
         ("$1.00", Decimal("1.0000")),
         ("$0.00", Decimal("0.0000")),
-        ("$1,234.50", Decimal("1234.5000")),
-        (" $0.58 ", Decimal("0.5800")),
+        ("$8,020.25", Decimal("8020.2500")),
+        (" $0.37 ", Decimal("0.3700")),
         ("", None),
         (None, None),
         ("inf", None),
@@ -32,8 +32,8 @@ def test_price(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("1896", 1896),
-        ("2,000", 2000),
+        ("407", 407),
+        ("31,415", 31415),
         ("", 0),
         (None, 0),
         ("12.9", 12),
@@ -52,12 +52,12 @@ def test_count(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("20260705", datetime.date(2026, 7, 5)),
-        ("2026-07-05", datetime.date(2026, 7, 5)),
-        ("2026-7-5", datetime.date(2026, 7, 5)),
-        ("7/5/2026", datetime.date(2026, 7, 5)),
-        ("07/05/26", datetime.date(2026, 7, 5)),
-        ("6/26/26", datetime.date(2026, 6, 26)),
+        ("20260523", datetime.date(2026, 5, 23)),
+        ("2026-05-23", datetime.date(2026, 5, 23)),
+        ("2026-5-23", datetime.date(2026, 5, 23)),
+        ("5/23/2026", datetime.date(2026, 5, 23)),
+        ("05/23/26", datetime.date(2026, 5, 23)),
+        ("6/9/26", datetime.date(2026, 6, 9)),
         ("2026-02-30", None),
         ("TBD", None),
         ("", None),
@@ -71,18 +71,18 @@ def test_date(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("07/05/26 12:20:29.156 AM EDT", datetime.datetime(2026, 7, 5, 0, 20, 29, 156000)),
-        ("07/05/26 12:08 AM EDT", datetime.datetime(2026, 7, 5, 0, 8)),
-        ("06/26/26 06:45 PM EDT", datetime.datetime(2026, 6, 26, 18, 45)),
-        ("06/26/26 06:45 PM", datetime.datetime(2026, 6, 26, 18, 45)),
-        ("07/05/2026 12:08 PM EST", datetime.datetime(2026, 7, 5, 12, 8)),
-        ("07/05/2026 01:02:03.5 PM EDT", datetime.datetime(2026, 7, 5, 13, 2, 3, 500000)),
-        ("07/05/2026 01:02:03 PM EDT", None),
-        ("07/05/26 01:02:03 PM EDT", datetime.datetime(2026, 7, 5, 13, 2, 3)),
-        ("07/05/26 18:45", datetime.datetime(2026, 7, 5, 18, 45)),
-        ("07/05/26 13:45 PM", None),
+        ("05/23/26 12:51:08.75 AM EDT", datetime.datetime(2026, 5, 23, 0, 51, 8, 750000)),
+        ("05/23/26 12:33 AM EDT", datetime.datetime(2026, 5, 23, 0, 33)),
+        ("06/09/26 04:19 PM EDT", datetime.datetime(2026, 6, 9, 16, 19)),
+        ("06/09/26 04:19 PM", datetime.datetime(2026, 6, 9, 16, 19)),
+        ("05/23/2026 12:47 PM EST", datetime.datetime(2026, 5, 23, 12, 47)),
+        ("05/23/2026 03:14:15.5 PM EDT", datetime.datetime(2026, 5, 23, 15, 14, 15, 500000)),
+        ("05/23/2026 03:14:15 PM EDT", datetime.datetime(2026, 5, 23, 15, 14, 15)),
+        ("05/23/26 03:14:15 PM EDT", datetime.datetime(2026, 5, 23, 15, 14, 15)),
+        ("05/23/26 16:19", datetime.datetime(2026, 5, 23, 16, 19)),
+        ("05/23/26 13:45 PM", None),
         ("03/08/26 02:30 AM EST", datetime.datetime(2026, 3, 8, 2, 30)),
-        ("2026-07-05T18:45:00", None),
+        ("2026-05-23T16:19:00", None),
         ("", None),
         (None, None),
     ],
@@ -94,11 +94,11 @@ def test_wallclock(spark, text, expected):
 @pytest.mark.parametrize(
     "name, family, day",
     [
-        ("Daily_Market_Report_-__2026_07_05_.csv", "daily-market", datetime.date(2026, 7, 5)),
-        ("Daily_Settlement_Report_-__2026_07_05_.csv", "daily-settlement", datetime.date(2026, 7, 5)),
-        ("Daily_Settlement_Report_-__2026_07_05_r2.csv", "daily-settlement", datetime.date(2026, 7, 5)),
-        ("Time_and_Sales_Report_-__2026_07_05_.csv", "time-and-sales", datetime.date(2026, 7, 5)),
-        ("Time & Sales Report - (2026.07.05).csv", "time-and-sales", None),
+        ("Daily_Market_Report_-__2026_05_23_.csv", "daily-market", datetime.date(2026, 5, 23)),
+        ("Daily_Settlement_Report_-__2026_05_23_.csv", "daily-settlement", datetime.date(2026, 5, 23)),
+        ("Daily_Settlement_Report_-__2026_05_23_r2.csv", "daily-settlement", datetime.date(2026, 5, 23)),
+        ("Time_and_Sales_Report_-__2026_05_23_.csv", "time-and-sales", datetime.date(2026, 5, 23)),
+        ("Time & Sales Report - (2026.05.23).csv", "time-and-sales", None),
         ("no_date_here.csv", "daily-market", None),
         ("x_2026_13_45_.csv", "daily-market", None),
     ],
@@ -116,7 +116,7 @@ def test_blank_rows(spark):
 
 
 def test_cleaning_stays_in_the_jvm(spark):
-    df = spark.createDataFrame([("$1.00", "2,000", "20260705", "07/05/26 12:08 AM EDT")], "p string, c string, d string, t string")
+    df = spark.createDataFrame([("$1.00", "31,415", "20260523", "05/23/26 12:33 AM EDT")], "p string, c string, d string, t string")
     plan = df.select(
         clean.parse_price("p"), clean.parse_count("c"), clean.parse_date("d"), clean.parse_wallclock("t")
     )._jdf.queryExecution().executedPlan().toString()

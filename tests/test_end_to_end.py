@@ -1,4 +1,4 @@
-"""A hand-built pair of report files through the ingest jobs and the reports."""
+"""An invented evening of hockey through the ingest jobs and the reports; totals are worked out by hand."""
 
 import datetime
 from decimal import Decimal
@@ -11,61 +11,56 @@ from tapestry.plans import ingest_jobs as ij
 from tapestry.plans import trade_reports
 from tapestry.plans.tables import ReportTables
 
-from .landing_builder import SETTLE_FILE, TAPE_FILE, example_tables, write_landing
+from .landing_builder import SETTLE_FILE, TAPE_FILE, hockey_night, write_landing
+
+DAY = datetime.date(2026, 5, 19)
 
 
 @pytest.fixture(scope="module")
 def landing(spark):
-    return write_landing(spark, example_tables())
+    return write_landing(spark, hockey_night())
 
 
-def test_settlements_and_trades(spark, landing):
+def test_rows_take_their_date_from_the_file(spark, landing):
     rt = ReportTables(spark, landing)
-    s = rt.settlements.collect()
-    t = rt.trades.collect()
-    assert len(s) == 4 and len(t) == 3
-    assert {r.report_date for r in s + t} == {datetime.date(2026, 7, 5)}
-    assert sum(r.quantity for r in t) == 35
-    assert sum(r.notional_at_price for r in t) == Decimal("21.0000")
-    assert {r.business_date_raw for r in t} == {"20260706"}
-
-
-def test_verified_names(spark, landing):
-    names = {(r.outcome_code, r.name, r.from_market) for r in trade_reports.build_verified_names(spark, landing).collect()}
-    assert names == {
-        ("LARS000", "LA Dodgers", "WIN"),
-        ("ARKS000", "ARI Diamondbacks", "MOVY"),
-        ("NYES000", "NYY Yankees", "WIN"),
+    assert [r.report_date for r in rt.settlements.collect()] == [DAY] * 5
+    trades = rt.trades.collect()
+    assert {(r.report_date, r.business_date_raw) for r in trades} == {(DAY, "20260520")}
+    # 12 x 0.30 + 8 x 0.45 + 30 x 0.70 + 20 x 0.50
+    assert sum(r.notional_at_price for r in trades) == Decimal("38.2000")
+
+
+def test_names_lose_their_spread_with_or_without_a_sign(spark, landing):
+    found = {r.outcome_code: (r.name, r.from_market) for r in trade_reports.build_verified_names(spark, landing).collect()}
+    assert found == {
+        "BERS000": ("Bergen Bears", "WTRN"),
+        "OSLS000": ("Oslo Otters", "WIN"),
+        "RIGS000": ("Riga Rams", "MOVY"),
+        "TURS000": ("Turku Foxes", "MOVY"),
     }
 
 
-def test_trade_figures(spark, landing):
-    t = ReportTables(spark, landing).trades
-    k = tr.trade_kpis(t).first()
-    assert (k.trades, k.contracts, round(k.vwap, 6), k.distinct_symbols) == (3, 35, 0.6, 2)
-    v = {r.symbol: r for r in tr.contract_vwap(t).collect()}["MLB-WIN-FG-EV1-LARS000"]
-    assert round(v.vwap, 6) == round(19 / 30, 6)
-    assert (v.first_price, v.last_price) == (Decimal("0.6000"), Decimal("0.6500"))
-    assert [(r.hour, r.trades) for r in tr.trades_by_hour(t).collect()] == [(19, 3)]
-
-
-def test_settlement_split(spark, landing):
-    s = ReportTables(spark, landing).settlements
-    k = st.settlement_kpis(s).first()
-    assert (k.settled, k.yes, k.no, k.push) == (4, 2, 1, 1)
-
-
-def test_incremental_run_logs_each_file_once(spark, landing, tmp_path):
-    store_dir = str(tmp_path / "store")
-    log = {r.source_file: r for r in ij.load_reports(spark, landing, store_dir).collect()}
-    assert set(log) == {SETTLE_FILE, TAPE_FILE}
-    assert log[SETTLE_FILE].report_type == "daily-settlement" and log[SETTLE_FILE].rows_total == 4
-    assert log[TAPE_FILE].rows_total == 3 and log[TAPE_FILE].business_date == datetime.date(2026, 7, 5)
-    assert ij.load_reports(spark, landing, store_dir).count() == 0
-    forced = ij.load_reports(spark, landing, store_dir, files=[TAPE_FILE], force=True)
-    assert forced.count() == 1
-    stored = spark.read.parquet(f"{store_dir}/trades")
-    assert stored.count() == 3
-    assert spark.read.parquet(f"{store_dir}/settlements").count() == 4
-    assert spark.read.parquet(f"{store_dir}/ingest_log").count() == 2
-    assert spark.read.parquet(f"{store_dir}/verified_names").count() == 3
+def test_reports(spark, landing):
+    rt = ReportTables(spark, landing)
+    split = st.settlement_kpis(rt.settlements).first()
+    assert (split.settled, split.yes, split.no, split.push) == (5, 1, 3, 1)
+    assert {r.hour: r.trades for r in tr.trades_by_hour(rt.trades).collect()} == {20: 1, 21: 3}
+    total = tr.trade_kpis(rt.trades).first()
+    assert (total.trades, total.contracts, total.distinct_symbols) == (4, 70, 2)
+    assert total.vwap == pytest.approx(38.2 / 70)
+    oslo = next(r for r in tr.contract_vwap(rt.trades).collect() if r.symbol.endswith("OSLS000"))
+    assert oslo.vwap == pytest.approx(0.43)
+    assert (oslo.first_price, oslo.last_price) == (Decimal("0.3"), Decimal("0.5"))
+
+
+def test_loads_log_each_file_once_and_replace_it_when_forced(spark, landing, tmp_path):
+    store = str(tmp_path / "store")
+    rows = lambda table: spark.read.parquet(f"{store}/{table}").count()
+    log = {r.source_file: r for r in ij.load_reports(spark, landing, store).collect()}
+    # The goals market has no label: its row decodes and carries a warning.
+    settled = log.pop(SETTLE_FILE)
+    assert (settled.report_type, settled.rows_total, settled.rows_parsed_ok, settled.rows_warned) == ("daily-settlement", 5, 5, 1)
+    assert [(f, r.rows_total, r.business_date) for f, r in log.items()] == [(TAPE_FILE, 4, DAY)]
+    assert ij.load_reports(spark, landing, store).isEmpty()
+    assert ij.load_reports(spark, landing, store, files=[TAPE_FILE], force=True).count() == 1
+    assert [rows(t) for t in ("trades", "settlements", "ingest_log", "verified_names")] == [4, 5, 2, 4]

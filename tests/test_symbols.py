@@ -7,24 +7,23 @@ from tapestry.operators.labels import CodeBook
 
 FIELDS = ("outcome_code", "outcome_kind", "threshold_op", "line", "unparsed_tokens", "parse_ok")
 
+# Invented hockey and golf contracts.
 CASES = [
-    ("MLB-WIN-IT5-EV-NYTS000", ("NYTS000", "team", None, None, None, True)),
-    ("MLB-TRUNS-IT5-EV-GTE-P00055", (None, "threshold", "GTE", 5.5, None, True)),
-    ("KBO-MOVY-FG-EV-DORS000-GTE-P00015", ("DORS000", "team", "GTE", 1.5, None, True)),
-    ("PGA-3BLS-R1-EV-BRAN008", ("BRAN008", "player", None, None, None, True)),
-    ("WCUP-WIN-FG-EV-USAS000", ("USAS000", "team", None, None, None, True)),
-    ("MLB-WIN-FG-EV", (None, None, None, None, None, True)),
-    ("MLB-TRUNS-FG-EV-P055", (None, "threshold", None, 5.5, None, True)),
-    ("MLB-TRUNS-FG-EV-GTE-P55", ("GTE", "team", None, None, "P55", True)),
-    ("MLB-WIN-FG-P123-X", (None, "threshold", None, 12.3, "X", True)),
-    ("MLB-MOVY-FG-EV-A-B-GTE-P015-C", ("A", "team", "GTE", 1.5, "B|C", True)),
-    ("MLB-TRUNS-FG-EV-GTE-P00005", (None, "threshold", "GTE", 0.5, None, True)),
-    ("MLB-TRUNS-FG-EV-GTE-P00105", (None, "threshold", "GTE", 10.5, None, True)),
-    ("MLB-TRUNS-FG-EV-GTE-P00155", (None, "threshold", "GTE", 15.5, None, True)),
+    ("HKY-GOALS-P2-G31-GTE-P00035", (None, "threshold", "GTE", 3.5, None, True)),
+    ("HKY-GOALS-FG-G31-GTE-P01005", (None, "threshold", "GTE", 100.5, None, True)),
+    ("HKY-GOALS-FG-G31-P042", (None, "threshold", None, 4.2, None, True)),
+    ("HKY-GOALS-FG-G31-GTE-P42", ("GTE", "team", None, None, "P42", True)),
+    ("HKY-WIN-FG-G31", (None, None, None, None, None, True)),
+    ("HKY-WIN-P2-G31-TURS000", ("TURS000", "team", None, None, None, True)),
+    ("HKY-WIN-FG-P345-Y", (None, "threshold", None, 34.5, "Y", True)),
+    ("HKY-MOVY-FG-G8-RIGS000-GTE-P00025", ("RIGS000", "team", "GTE", 2.5, None, True)),
+    ("HKY-MOVY-FG-G8-Q-R-GTE-P027-S", ("Q", "team", "GTE", 2.7, "R|S", True)),
+    ("PGA-WIN-FG-M4-VANB017", ("VANB017", "player", None, None, None, True)),
+    ("ZZZ-WIN-FG-G1-OSLS000", ("OSLS000", "team", None, None, None, True)),
+    ("HKY-WIN-P2", (None, None, None, None, None, False)),
+    ("AB-CD", (None, None, None, None, None, False)),
+    ("ALONE", (None, None, None, None, None, False)),
     ("", (None, None, None, None, None, False)),
-    ("JUSTONE", (None, None, None, None, None, False)),
-    ("TWO-SEG", (None, None, None, None, None, False)),
-    ("MLB-WIN-IT5", (None, None, None, None, None, False)),
 ]
 
 
@@ -32,64 +31,59 @@ CASES = [
 def book(spark):
     labels = spark.createDataFrame(
         [
-            ("league", "MLB", "Major League Baseball", "Baseball"),
-            ("league", "KBO", "Korea Baseball Organization", "Baseball"),
-            ("league", "PGA", "Professional Golf Tour", "Golf"),
-            ("market", "WIN", "Game Winner", None),
-            ("market", "TRUNS", "Total Runs", None),
-            ("market", "MOVY", "Winning Margin", None),
-            ("market", "3BLS", "Three-Ball", None),
-            ("period", "FG", "Whole Game", None),
-            ("period", "IT5", "Innings 1 to 5", None),
-            ("period", "R1", "First Round", None),
-            ("period", "R1", "First Round", None),
+            ("league", "PGA", "Golf Tour", "Golf"),
+            ("league", "HKY", "Northern Hockey League", "Hockey"),
+            ("market", "GOALS", "Goals", None),
+            ("market", "MOVY", "Margin", None),
+            ("market", "WIN", "Winner", None),
+            ("period", "FG", "All Periods", None),
+            ("period", "P2", "Second Period", None),
+            ("period", "P2", "Second Period", None),
         ],
         "dimension string, code string, label string, sport_group string",
     )
-    teams = spark.createDataFrame([("MLB", "LARS000", "Los Angeles Dodgers")], "league_code string, outcome_code string, team_name string")
+    teams = spark.createDataFrame([("HKY", "OSLS000", "Oslo Otters")], "league_code string, outcome_code string, team_name string")
     return CodeBook(labels, teams)
 
 
 @pytest.fixture(scope="module")
 def decoded(spark, book):
-    df = spark.createDataFrame([(s,) for s, _ in CASES] + [("MLB-WIN-FG-EV-LARS000",)], "symbol string")
-    out = ingest.decode_and_label(df, book, outcomes=True)
-    return {r.symbol: r for r in out.collect()}
+    df = spark.createDataFrame([(s,) for s, _ in CASES] + [("HKY-WIN-FG-G31-OSLS000",)], "symbol string")
+    return {r.symbol: r for r in ingest.decode_and_label(df, book, outcomes=True).collect()}
 
 
 @pytest.mark.parametrize("symbol, expected", CASES)
 def test_decode(decoded, symbol, expected):
-    r = decoded[symbol]
-    assert tuple(r[f] for f in FIELDS) == expected
+    assert tuple(decoded[symbol][f] for f in FIELDS) == expected
 
 
 def test_segment_warnings(decoded):
     assert decoded[""].warning == "empty or non-string symbol"
     assert decoded[""].n_segments == 0
-    assert decoded["TWO-SEG"].warning == "only 2 segments (expected >= 4)"
-    assert decoded["TWO-SEG"].league_raw == "TWO" and decoded["TWO-SEG"].market_raw == "SEG"
-    assert decoded["MLB-WIN-FG-EV"].warning is None
+    assert decoded["AB-CD"].warning == "only 2 segments (expected >= 4)"
+    assert decoded["AB-CD"].league_raw == "AB" and decoded["AB-CD"].market_raw == "CD"
+    assert decoded["HKY-WIN-FG-G31"].warning is None
 
 
 def test_unknown_codes_warn_but_parse(decoded):
-    r = decoded["WCUP-WIN-FG-EV-USAS000"]
-    assert r.parse_ok and r.warning == "unknown token(s): league=WCUP"
-    assert r.league == "WCUP" and r.league_group == "Other"
-    r = decoded["MLB-MOVY-FG-EV-A-B-GTE-P015-C"]
-    assert r.warning == "unrecognized extra tokens: B|C"
+    r = decoded["ZZZ-WIN-FG-G1-OSLS000"]
+    assert r.parse_ok and r.warning == "unknown token(s): league=ZZZ"
+    assert r.league == "ZZZ" and r.league_group == "Other"
+    r = decoded["HKY-MOVY-FG-G8-Q-R-GTE-P027-S"]
+    assert r.warning == "unrecognized extra tokens: R|S"
 
 
 def test_labels(decoded):
-    r = decoded["MLB-WIN-FG-EV-LARS000"]
+    r = decoded["HKY-WIN-FG-G31-OSLS000"]
     assert (r.league, r.market, r.source, r.league_group, r.outcome_name) == (
-        "Major League Baseball",
-        "Game Winner",
-        "Whole Game",
-        "Baseball",
-        "Los Angeles Dodgers",
+        "Northern Hockey League",
+        "Winner",
+        "All Periods",
+        "Hockey",
+        "Oslo Otters",
     )
-    assert decoded["PGA-3BLS-R1-EV-BRAN008"].league_group == "Golf"
-    assert decoded["PGA-3BLS-R1-EV-BRAN008"].outcome_name == "BRAN008"
+    assert decoded["PGA-WIN-FG-M4-VANB017"].league_group == "Golf"
+    assert decoded["PGA-WIN-FG-M4-VANB017"].outcome_name == "VANB017"
 
 
 def test_decoding_keeps_every_row(spark, book):
