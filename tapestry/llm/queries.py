@@ -73,6 +73,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, a checksum of the fixed-format spans, and all spans of every document."""
     found = personal_data.find(documents(spark, folder))
     base = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BASE))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = map(number, personal_data.BASE)
     digest = F.sha2(personal_data.listed(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapestry.llm import personal_data as pd
+from tapestry.llm.queries import personal_data_spans
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,3 +60,12 @@ def test_rows_and_redaction(spark):
     assert [r.listed for r in shown[1:]] == ["", "", ""]
     assert [r.text for r in shown[1:]] == [None, "", rows[3][1]]
     assert pd.find(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_counts_and_checksum(spark, tmp_path):
+    rows = [(1, "a@b.org 10.0.0.1 c@d.org"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in personal_data_spans(spark, str(tmp_path)).collect()}
+    base = "email:0:7,email:17:24,ip:8:16"
+    assert tuple(found[1]) == (1, 2, 1, 0, 0, hashlib.sha256(base.encode()).hexdigest(), base)
+    assert tuple(found[2]) == (2, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), "")
