@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from tapestry.llm.staging import beside, grouped, saved
 from tapestry.llm.text import once, words
 
-#: Shorter lines, such as headings and dates, repeat by chance and stay.
+#: Shorter lines are compared word for word only, as one word is a large part of them.
 LEAST_WORDS = 10
+#: Lines of one or two words, such as brackets and list marks, repeat by chance and stay.
+LEAST_REPEATED = 3
 
 
 def _documents(docs: DataFrame, *more: Column) -> DataFrame:
@@ -38,11 +40,14 @@ def _halves(word: Column) -> Column:
 
 
 def occurrences(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """doc_id, digest, line (from 0), id and half keys of every line that is long enough."""
+    """doc_id, digest, line (from 0), id and half keys of every line that can repeat another.
+
+    Lines under `least_words` words have no half keys, so only equal lines match them.
+    """
     content = F.posexplode(F.split("text", "\n")).alias("line", "content")
-    rows = _documents(docs, content).withColumn("words", once(words(F.col("content")))).filter(F.size("words") >= least_words)
+    rows = _documents(docs, content).withColumn("words", once(words(F.col("content")))).filter(F.size("words") >= min(least_words, LEAST_REPEATED))
     line_id = F.struct(F.xxhash64("words").alias("a"), F.xxhash64(F.lit(2), "words").alias("b"))
-    return rows.select("doc_id", "digest", "line", line_id.alias("id"), _halves(F.col("words")).alias("halves"))
+    return rows.select("doc_id", "digest", "line", line_id.alias("id"), F.when(F.size("words") >= least_words, _halves(F.col("words"))).alias("halves"))
 
 
 def _wanted_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -120,9 +125,10 @@ def without_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> D
 
     Earlier means a lower doc_id, null last, or a lower line of the same text.  A line
     repeats another if their words are equal or differ by one word replaced, added or
-    left out; white space does not count.  Lines under `least_words` words stay.  Null
-    texts stay null.  Rows equal in doc_id and text are treated alike, so their first
-    occurrences stay in each.  An empty table gives no rows.
+    left out; white space does not count.  Lines under `least_words` words repeat equal
+    lines only, and lines of one or two words stay.  Null texts stay null.  Rows equal in
+    doc_id and text are treated alike, so their first occurrences stay in each.  An empty
+    table gives no rows.
     """
     gone = saved(repeated_lines(docs, least_words), "repeated-lines")
     rows = _documents(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))

@@ -36,10 +36,10 @@ def test_equals_a_comparison_of_all_lines(spark):
     for k, text in enumerate(texts):
         left = []
         for line in text:
-            if len(line) < 6 or all(apart(line, old) > 1 for old in seen):
+            bound = 1 if len(line) >= 6 else 0
+            if len(line) < 3 or all(apart(line, old) > (bound if len(old) >= 6 else 0) for old in seen):
                 left.append(" ".join(line))
-            if len(line) >= 6:
-                seen.append(line)
+            seen.append(line)
         expected[k] = "\n".join(left)
     docs = spark.createDataFrame([(k, "\n".join(" ".join(x) for x in text), "d", 1) for k, text in enumerate(texts)], SCHEMA)
     assert {r.doc_id: r.text for r in without_repeated_lines(docs, 6).collect()} == expected
@@ -53,3 +53,10 @@ def test_odd_tables(spark):
     assert found.columns == ["doc_id", "text", "digest", "lines"]
     rows[2] = (None, "a\n", None, None)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_short_lines_that_repeat_word_for_word_are_removed(spark):
+    texts = ["Sign up for our newsletter\n}\nfirst", "}\nSign up  for our newsletter\nSign up for their newsletter"]
+    docs = spark.createDataFrame([(k, text, None, None) for k, text in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.text for r in without_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "}\nSign up for their newsletter"}
