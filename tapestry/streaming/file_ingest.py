@@ -4,9 +4,10 @@ Landed rows arrive as Parquet files, one folder per source file
 (``.../source_file=<name>/part-*.parquet``), in the order the files landed.
 A file stream reads them oldest first; each micro-batch is processed with
 ``foreachBatch`` by the same batch operators the ingest jobs use, and written
-to the store with partition overwrites keyed by date and source file.  That
-makes each batch idempotent: if a batch is replayed after a failure, it
-rewrites the same partitions with the same rows.  Progress lives in the
+to the store with partition overwrites keyed by date and source file.  A file
+can land in several parts, so its stored rows carry the batch that brought them:
+a batch replayed after a failure replaces its own rows only, and a file whose
+lines land again in a later batch replaces all it stored.  Progress lives in the
 query's checkpoint folder, so a stopped query resumes after the last
 committed batch without losing or repeating a file.  There is no watermark:
 a late or backfilled file is ingested whenever it lands.
@@ -48,6 +49,26 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
+def _add_to_files(
+    rows: DataFrame, landed: DataFrame, batch_id: int, store_dir: str, name: str, partition_cols: list[str]
+) -> None:
+    """Store a batch's rows beside those that earlier batches stored for the same files.
+
+    `landed` has the source_file and source_row of every line of the batch.
+    """
+    spark = rows.sparkSession
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    known = store.read_stored(spark, store_dir, name) is not None
+    if known:
+        stored = spark.read.schema(rows.schema).parquet(store.table_path(store_dir, name))
+        stored = stored.filter(~F.col("batch_id").eqNullSafe(batch_id))
+        stored = stored.join(landed.select("source_file").distinct(), "source_file", "left_semi")
+        again = stored.join(landed.select("source_file", "source_row"), ["source_file", "source_row"], "left_semi")
+        kept = stored.join(again.select("source_file").distinct(), "source_file", "left_anti")
+        rows = rows.unionByName(kept)
+    store.overwrite_partitions(rows, store_dir, name, partition_cols, stage=known)
+
+
 def start_tape_ingest(
     spark: SparkSession,
     landing_path: str,
@@ -62,10 +83,10 @@ def start_tape_ingest(
     def batch(rows: DataFrame, batch_id: int) -> None:
         lines = ingest.trade_lines(rows).persist()
         decoded = ingest.decode_and_label(lines.filter(F.col("report_date").isNotNull()), book)
-        store.overwrite_partitions(
-            decoded.select(*ingest.TRADE_COLUMNS), store_dir, "trades", ["report_date", "source_file"]
-        )
-        store.overwrite_partitions(q.warning_rows(lines, "report_date", book), store_dir, "parse_warnings", ["source_file"])
+        trades = decoded.select(*ingest.TRADE_COLUMNS)
+        _add_to_files(trades, lines, batch_id, store_dir, "trades", ["report_date", "source_file"])
+        warnings = q.warning_rows(lines, "report_date", book)
+        _add_to_files(warnings, lines, batch_id, store_dir, "parse_warnings", ["source_file"])
         lines.unpersist()
 
     return _run(file_stream(spark, landing_path, "tape_rows", max_files), batch, checkpoint, available_now)
@@ -80,17 +101,26 @@ def start_daily_volume(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-file (report_date, league) tape totals; a reloaded file replaces its own."""
+    """Keep per-file (report_date, league) tape totals; a reloaded file replaces its own.
+
+    The lines behind the totals are kept too, so that a file's totals cover all its parts.
+    """
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        lines = ingest.trade_lines(rows).filter(F.col("report_date").isNotNull())
-        decoded = ingest.decode_and_label(lines, book)
-        per_file = decoded.groupBy("source_file", "report_date", "league_raw").agg(
+        lines = ingest.trade_lines(rows).filter(F.col("report_date").isNotNull()).persist()
+        decoded = ingest.decode_and_label(lines, book).select(
+            "report_date", "league_raw", "quantity", "notional_at_price", "source_file", "source_row"
+        )
+        _add_to_files(decoded, lines, batch_id, store_dir, "daily_volume_lines", ["source_file"])
+        stored = rows.sparkSession.read.schema(decoded.schema).parquet(store.table_path(store_dir, "daily_volume_lines"))
+        stored = stored.join(lines.select("source_file").distinct(), "source_file", "left_semi")
+        per_file = stored.groupBy("source_file", "report_date", "league_raw").agg(
             F.count(F.lit(1)).alias("trades"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("contracts"),
             F.coalesce(F.sum("notional_at_price"), F.lit(0)).cast(MONEY_TYPE).alias("notional"),
         )
         store.overwrite_partitions(per_file, store_dir, "daily_volume_by_file", ["source_file"])
+        lines.unpersist()
 
     return _run(file_stream(spark, landing_path, "tape_rows", max_files), batch, checkpoint, available_now)
 

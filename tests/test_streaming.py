@@ -61,3 +61,30 @@ def test_daily_volume_stream_equals_batch(spark):
     from tapestry.operators.trades import daily_league_volume
 
     assert rows_of(got) == rows_of(daily_league_volume(rt.trades))
+
+
+def test_files_in_several_parts_keep_all_rows(spark):
+    rt = ReportTables(spark, landing("sf0.001"))
+    tape = rt.landing.tape_rows
+    file = tape.groupBy("source_file").count().orderBy("count", "source_file").filter("count > 3").first().source_file
+    tape = tape.filter(F.col("source_file") == file)
+    trades = rt.trades.filter(F.col("source_file") == file)
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = f"{work}/landing"
+    for part in range(3):
+        rows = tape.filter(F.col("source_row") % 3 == part)
+        rows.coalesce(1).write.mode("append").partitionBy("source_file").parquet(target)
+    book = CodeBook(rt.landing.code_labels, rt.landing.team_labels)
+    cols = ["symbol", "transaction_ts", "price", "quantity", "source_file", "source_row"]
+    from tapestry.operators.trades import daily_league_volume
+
+    def run_and_compare():
+        fi.start_tape_ingest(spark, target, f"{work}/store", f"{work}/cp", book, max_files=1).awaitTermination()
+        fi.start_daily_volume(spark, target, f"{work}/store", f"{work}/cp-volume", book, max_files=1).awaitTermination()
+        assert rows_of(store.read_stored(spark, f"{work}/store", "trades").select(*cols)) == rows_of(trades.select(*cols))
+        assert rows_of(fi.daily_volume(spark, f"{work}/store")) == rows_of(daily_league_volume(trades))
+
+    run_and_compare()
+    # The whole file lands once more and replaces what its parts stored.
+    tape.coalesce(1).write.mode("append").partitionBy("source_file").parquet(target)
+    run_and_compare()
