@@ -12,6 +12,11 @@ BLOCKS = {
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is never page text.
 SILENT = set("applet canvas head iframe math noscript object script style svg template title video audio".split())
+#: Any other element, or text, ends a head whose end tag is left out.
+IN_HEAD = set("base head html link meta noscript script style template title".split())
+#: Blocks end these, but for blocks inside an embedded element such as foreignObject.
+DRAWN = {"svg", "math"}
+EMBEDDED = {"foreignobject", "desc", "annotation-xml"}
 #: A start tag closes an open element of its own group, up to the group's container.
 GROUPS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 CONTAINERS = {"ul", "ol", "menu", "dl", "select", "table"}
@@ -29,7 +34,9 @@ class Page(HTMLParser):
         self.tags, self.parents, self.depths, self.attributes, self.links = ["page"], [-1], [0], [""], [0]
         self.texts: list[tuple[int, str]] = []
         self._open, self._run = [("page", 0)], []
-        self._silent, self._link = "", 0
+        #: The silent element and the elements still open within it.
+        self._silent: list[str] = []
+        self._link = 0
         self.feed(html)
         self.close()
         self._end_run()
@@ -47,9 +54,14 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._silent:
-            return
+            inside = self._silent[-1]
+            if not (inside == "head" and tag not in IN_HEAD or inside in DRAWN and tag in BLOCKS):
+                if tag in SILENT | BLOCKS | EMBEDDED and tag not in VOID | {"head", "html"}:
+                    self._silent.append(tag)
+                return
+            self._silent = []
         if tag in SILENT:
-            self._silent = tag
+            self._silent = [tag]
         elif tag == "br":
             self._run.append(" ")
         elif tag == "a":
@@ -75,10 +87,15 @@ class Page(HTMLParser):
             self.links.append(0)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag in self._silent:
+            while self._silent.pop() != tag:
+                pass
+            return
         if self._silent:
-            if tag == self._silent:
-                self._silent = ""
-        elif tag == "a":
+            if tag not in BLOCKS or all(tag != name for name, _ in self._open):
+                return
+            self._silent = []
+        if tag == "a":
             self._link = 0
         elif tag in BLOCKS:
             for depth in range(len(self._open) - 1, 0, -1):
@@ -89,6 +106,8 @@ class Page(HTMLParser):
                 self._end_run()
 
     def handle_data(self, data: str) -> None:
+        if self._silent == ["head"] and data.strip():
+            self._silent = []
         if not self._silent:
             self._run.append(data)
             if self._link:

@@ -41,3 +41,17 @@ def test_choices_are_the_likeliest_consistent_ones():
         allowed = [c for c in product([False, True], repeat=8) if c[0] and all(c[parents[k]] or not c[k] for k in range(1, 8))]
         best = max(allowed, key=lambda c: sum(np.log(np.where(c, p, 1 - p))))
         assert html_text.chosen(parents, p) == list(best)
+
+
+def test_silent_elements_end_without_their_end_tags():
+    texts = lambda html: [text for _, text in Page(html).texts]
+    assert texts("<html><head><title>T</title><meta charset=utf-8><body><p>one</p>") == ["one"]
+    assert texts("<head><title>T</title><template><p>no</p></template><p>one<p>two") == ["one", "two"]
+    assert texts("<head><title>T</title>one") == ["one"]
+    assert texts("<head><style>p {}</style></head><p>one</p>") == ["one"]
+    for tag in ("svg", "object", "noscript", "canvas"):
+        assert texts(f"<div><section>one<{tag}>no</section>two</div>three") == ["one", "two", "three"]
+        assert texts(f"<div>one<{tag}>no</{tag}>two</div>") == ["onetwo"]
+    assert texts("<div>one<object><div>no</div>no</object></div>two") == ["one", "two"]
+    assert texts("<div><svg><path><p>one</p></div>two") == ["one", "two"]
+    assert texts("<div><svg><foreignObject><p>no</p></foreignObject></svg>one</div>") == ["one"]
