@@ -33,12 +33,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: Candidates by kind.  The first group is the span; every repeat is bounded, so long runs cost little.
+#: Candidates by kind.  The first group is the span; repeats are bounded or give nothing back, so long runs cost little.
 GENERATORS = {
     "account": re.compile(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
     "address": re.compile(r"\b([\w.+-]{1,64} ?(?: at |\(at\)|\[at\]) ?[\w-]{1,63}(?: ?(?: dot |\(dot\)|\[dot\]) ?[\w-]{1,63}){1,4})\b"),
     "number": re.compile(r"(?<![\w.+-])(\(?[0-9]{1,5}\)?(?:[ ./-]{1,2}[0-9]{1,7}){1,6}|[0-9]{6,15})(?![\w-])"),
-    "secret": re.compile(r"(?<![\w/+-])([A-Za-z0-9_+/-]{12,200}={0,2})(?![\w/+-])"),
+    "secret": re.compile(r"(?<![\w/+-])([A-Za-z0-9_+/-]{12,}+={0,2})(?![\w/+-])"),
 }
 _DOT = re.compile(r" dot |\(dot\)|\[dot\]")
 _DOMAIN = re.compile(r"\b(?:com|org|net|edu|gov|info|io|[a-z]{2})$")

@@ -52,6 +52,14 @@ def test_judged_candidates(text, kinds):
     assert [k for k, *_ in pd.spans(text, *pd.model())] == kinds
 
 
+def test_secrets_have_no_greatest_length():
+    # A made-up key on one line.
+    key = "".join(random.Random(5).choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", k=1600))
+    text = f"private_key={key}== end"
+    assert ("secret", 12, 12 + len(key) + 2) in pd.candidates(text)
+    assert [k for k, *_ in pd.spans(text, *pd.model())] == ["secret"]
+
+
 def test_rows_and_redaction(spark):
     rows = [(1, "é a@b.org, +1 555 010 0199", "x"), (1, None, None), (None, "", "y"), (4, "x" * 300_000 + "@", "z")]
     found = pd.find(spark.createDataFrame(rows, "doc_id long, text string, spans string"))
