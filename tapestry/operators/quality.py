@@ -47,18 +47,22 @@ def _family_lists(family: F.Column) -> F.Column:
     return out
 
 
+def header_names(header: F.Column) -> F.Column:
+    """The column names of a header line, trimmed and in lower case, without a leading BOM."""
+    body = F.when(header.startswith(BOM), F.substring(header, 2, 1 << 30)).otherwise(header)
+    return F.transform(F.split(body, ",", -1), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
+
+
 def check_report_headers(report_files: DataFrame) -> DataFrame:
     """BOM, missing, extra, duplicated and reordered header names per .csv file."""
     files = report_files.filter(clean.is_csv("file_name") & F.col("header").isNotNull())
     family = clean.report_family("file_name")
     has_bom = F.col("header").startswith(BOM)
-    body = F.when(has_bom, F.substring(F.col("header"), 2, 1 << 30)).otherwise(F.col("header"))
-    names = F.transform(F.split(body, ",", -1), lambda x: F.lower(F.regexp_replace(x, r"^\s+|\s+$", "")))
     step = files.select(
         "file_name",
         family.alias("family"),
         has_bom.alias("has_bom"),
-        names.alias("names"),
+        header_names(F.col("header")).alias("names"),
         _family_lists(family).alias("known"),
     )
     present_known = F.filter("names", lambda x: F.array_contains(F.col("known"), x))

@@ -24,7 +24,8 @@ class ReportTables:
     :func:`tapestry.plans.ingest_jobs.load_reports`, M, S and T are read from
     their partitioned Parquet tables (date filters prune partitions) and the
     label dictionaries from the copies the load keeps beside them; the
-    pre-upsert lines exist only in a landing folder.
+    pre-upsert lines exist only in a landing folder.  A folder that holds neither is a
+    store into which nothing has been loaded: its tables have all columns and no rows.
 
     Nothing here runs until a result is asked for; every property is a lazy
     DataFrame plan that Spark optimises together with the query built on it.
@@ -33,7 +34,8 @@ class ReportTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.landing = Landing(spark, folder)
-        self.store = folder if store.read_stored(spark, folder, "market") is not None else None
+        stored = store.read_stored(spark, folder, "market") is not None
+        self.store = folder if stored or not self.landing.has("market_rows") else None
 
     @cached_property
     def book(self) -> CodeBook:

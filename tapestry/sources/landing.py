@@ -18,6 +18,7 @@ from pyspark.sql.types import (
     StructType,
     TimestampType,
 )
+from pyspark.sql.utils import AnalysisException
 
 from tapestry.session import tune
 
@@ -121,6 +122,14 @@ class Landing:
         self.folder = folder
         tune(spark)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds table `name`."""
+        try:
+            self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        except AnalysisException:
+            return False
+        return True
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 

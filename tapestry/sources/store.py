@@ -13,8 +13,10 @@ Layout below one store folder::
 Plain Parquet has no transactions.  A change that reads the table it replaces
 (an upsert, the log) is computed into a staging folder first (below the
 session's checkpoint folder); every change lands with a dynamic partition
-overwrite, which replaces exactly the touched partitions.  A single writer per
-store is assumed.
+overwrite, which replaces exactly the touched partitions.  A partition that a
+reload leaves without rows is overwritten with one row that has no source_row,
+as an overwrite without rows would keep the old ones; :func:`read_stored` skips
+such rows.  A single writer per store is assumed.
 """
 
 from __future__ import annotations
@@ -44,9 +46,10 @@ def table_path(store_dir: str, name: str) -> str:
 def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame | None:
     """A stored table, or None when nothing has been written to it yet."""
     try:
-        return spark.read.parquet(table_path(store_dir, name))
+        table = spark.read.parquet(table_path(store_dir, name))
     except AnalysisException:
         return None
+    return table.filter(F.col("source_row").isNotNull()) if "source_row" in table.columns else table
 
 
 def by_partition(df: DataFrame, partition_cols: list[str]) -> DataFrame:
@@ -91,33 +94,57 @@ def overwrite_partitions(
     )
 
 
+def replace_files(rows: DataFrame, files: DataFrame, store_dir: str, name: str, partition_cols: list[str]) -> None:
+    """Put `rows` in place of all that table `name` holds of the loaded `files`.
+
+    The table is partitioned by source_file.  `files` (source_file) lists every file
+    of the load, so a file that comes back without rows loses those it had.
+    """
+    stored = read_stored(rows.sparkSession, store_dir, name)
+    if stored is not None:
+        held = stored.select(*partition_cols).join(files, "source_file", "left_semi").distinct()
+        emptied = held.join(rows.select(*partition_cols).distinct(), partition_cols, "left_anti")
+        rows = rows.unionByName(_stage(emptied.select(*partition_cols), []), allowMissingColumns=True)
+    overwrite_partitions(rows, store_dir, name, partition_cols)
+
+
 def upsert(
     new_rows: DataFrame,
     store_dir: str,
     name: str,
     keys: list[str],
     partition_col: str,
-    replace_files: DataFrame | None = None,
+    replaced: DataFrame | None = None,
 ) -> None:
     """Merge `new_rows` into table `name`: per key, the most recently loaded row wins.
 
-    Stored rows count as loaded before the new ones; among new rows the later
-    file name and line win.  When `replace_files` (a frame of ``source_file``)
-    is given, stored rows from those files are dropped first, as a reload of a
-    file replaces what it loaded before.  Only the touched partitions are read
-    and rewritten.
+    Stored rows count as loaded before the new ones, whatever their file names; among
+    new rows the later file name and line win.  When `replaced` (source_file and the
+    partition column) is given, stored rows of those files are dropped first, as a
+    reload of a file replaces what it loaded before.  Only the touched partitions are
+    read and rewritten; they are days, so their list is short.
     """
     spark = new_rows.sparkSession
     stored = read_stored(spark, store_dir, name)
     merged = new_rows.withColumn("_load", F.lit(1))
-    if stored is not None:
-        touched = new_rows.select(partition_col).distinct()
-        old = stored.join(touched, partition_col, "left_semi")
-        if replace_files is not None:
-            old = old.join(replace_files.select("source_file").distinct(), "source_file", "left_anti")
-        merged = old.select(*new_rows.columns).withColumn("_load", F.lit(0)).unionByName(merged)
-    latest = latest_by_key(merged, keys, ["_load", "source_file", "source_row"]).drop("_load")
-    overwrite_partitions(latest.select(*new_rows.columns), store_dir, name, [partition_col], stage=stored is not None)
+    if stored is None:
+        latest = latest_by_key(merged, keys, ["_load", "source_file", "source_row"])
+        return overwrite_partitions(latest.select(*new_rows.columns), store_dir, name, [partition_col])
+    touched = new_rows.select(partition_col)
+    if replaced is not None:
+        touched = touched.union(replaced.select(partition_col))
+    days = [r[0] for r in touched.distinct().collect() if r[0] is not None]
+    old = stored.filter(F.col(partition_col).isin(days))
+    if replaced is not None:
+        old = old.join(replaced.select("source_file"), "source_file", "left_anti")
+    merged = old.select(*new_rows.columns).withColumn("_load", F.lit(0)).unionByName(merged)
+    latest = latest_by_key(merged, keys, ["_load", "source_file", "source_row"])
+    staged = _stage(latest.select(*new_rows.columns), [partition_col])
+    if replaced is not None:
+        held = stored.filter(F.col(partition_col).isin(days)).select(partition_col).distinct()
+        emptied = _stage(held.join(staged.select(partition_col).distinct(), partition_col, "left_anti"), [])
+        staged = staged.unionByName(emptied, allowMissingColumns=True)
+    overwrite_partitions(staged, store_dir, name, [partition_col])
 
 
 def replace_table(df: DataFrame, store_dir: str, name: str, stage: bool = False) -> None:

@@ -2,8 +2,12 @@
 
 import datetime
 
+from pyspark.sql import functions as F
+
 from tapestry.plans import ingest_jobs as ij
+from tapestry.plans.market_reports import load_market_table
 from tapestry.plans.tables import ReportTables
+from tapestry.sources import store
 
 from .landing_builder import CODE_LABELS, TEAM_LABELS, UTC, write_landing
 
@@ -66,28 +70,76 @@ def test_store_upsert_matches_one_pass_and_rerun_changes_nothing(spark, tmp_path
     assert any(w.warning == "unparseable date" for w in warnings)
 
 
-def test_settlement_reload_replaces_its_rows(spark, tmp_path):
+SETTLED = "Daily_Settlement_Report_-__2026_07_02_.csv"
+TAPE = "Time_and_Sales_Report_-__2026_07_02_.csv"
+
+
+def evening(settled: list[tuple], traded: list[tuple]) -> dict[str, list[tuple]]:
+    """Settlements (symbol, price) and trades (symbol, quantity) of one invented evening."""
     landed = datetime.datetime(2026, 7, 3, tzinfo=UTC)
-    f = "Daily_Settlement_Report_-__2026_07_02_.csv"
-    base = {
-        "report_files": [(f, 100, landed, "Market Name,Ticker")],
-        # Made-up settlement lines: one repeated key with another price.
-        "settlement_rows": [
-            (f, 1, "LA Dodgers", "MLB-WIN-FG-EV1-LARS000", "Settled", "07/02/26 10:00:00.000 PM EDT", "$1.00"),
-            (f, 2, "LA Dodgers", "MLB-WIN-FG-EV1-LARS000", "Settled", "07/02/26 10:05:00.000 PM EDT", "$0.00"),
-            (f, 3, "Over 8.5", "MLB-TRUNS-FG-EV1-GTE-P00085", "Settled", None, None),
-        ],
+    return {
+        "report_files": [(SETTLED, 100, landed, "Market Name,Ticker"), (TAPE, 100, landed, "Business Date,Symbol")],
+        "settlement_rows": [(SETTLED, k, "Quito Quails", x, "Settled", "07/02/26 09:15 PM EDT", p) for k, (x, p) in enumerate(settled, 1)],
+        "tape_rows": [(TAPE, k, "20260703", x, "07/02/26 08:40 PM EDT", "$0.40", q) for k, (x, q) in enumerate(traded, 1)],
         "code_labels": CODE_LABELS,
         "team_labels": TEAM_LABELS,
     }
-    landing = write_landing(spark, base)
+
+
+WON, TOTAL, BROKEN = "HKY-WIN-FG-Q7-QUIS000", "HKY-GOALS-FG-Q7-GTE-P00055", "HKY"
+
+
+def loaded(spark, store_dir, name, *columns):
+    return sorted(tuple(r) for r in store.read_stored(spark, store_dir, name).select(*columns).collect())
+
+
+def test_reloaded_files_leave_no_old_rows(spark, tmp_path):
     store_dir = str(tmp_path / "store")
+    landing = write_landing(spark, evening([(WON, "$1.00"), (WON, "$0.00"), (TOTAL, None), (BROKEN, "$1.00")], [(WON, "3"), (BROKEN, "4")]))
     ij.load_reports(spark, landing, store_dir)
-    s = {r.symbol: r for r in spark.read.parquet(f"{store_dir}/settlements").collect()}
-    assert str(s["MLB-WIN-FG-EV1-LARS000"].settlement_price) == "0.0000" and len(s) == 2
-    base["settlement_rows"] = base["settlement_rows"][:1]
-    write_landing(spark, base, landing)
+    assert len(loaded(spark, store_dir, "settlements", "symbol")) == 3
+    assert loaded(spark, store_dir, "trades", "symbol", "quantity") == [(BROKEN, 4), (WON, 3)]
+    assert {f for f, in loaded(spark, store_dir, "parse_warnings", "source_file")} == {SETTLED, TAPE}
+
+    # Corrected: fewer rows, none of them with a warning about its segments.
+    write_landing(spark, evening([(WON, "$1.00")], [(WON, "5")]), landing)
+    ij.load_reports(spark, landing, store_dir, force=True)
+    assert [(x, float(p)) for x, p in loaded(spark, store_dir, "settlements", "symbol", "settlement_price")] == [(WON, 1.0)]
+    assert loaded(spark, store_dir, "trades", "symbol", "quantity") == [(WON, 5)]
+    assert not [w for w, in loaded(spark, store_dir, "parse_warnings", "warning") if "segments" in w]
+
+    # Emptied: only headers are left.
+    write_landing(spark, evening([], []), landing)
+    for _ in range(2):
+        ij.load_reports(spark, landing, store_dir, force=True)
+        assert [loaded(spark, store_dir, n, "source_file") for n in ("settlements", "trades", "parse_warnings")] == [[], [], []]
+        assert ij.stored_totals(spark, store_dir).count() == 0
+
+
+def test_a_reloaded_older_market_file_wins_and_removes_nothing(spark, tmp_path):
+    store_dir, key = str(tmp_path / "store"), "MLB-WIN-FG-EV2-LARS000"
+    landing = write_landing(spark, tables(ROWS))
+    ij.load_reports(spark, landing, store_dir)
+    write_landing(spark, tables([market_row(DAY2, 1, "2026-07-02", key, "40")]), landing)
     ij.load_reports(spark, landing, store_dir, force=True)
-    s = {r.symbol: r for r in spark.read.parquet(f"{store_dir}/settlements").collect()}
-    assert list(s) == ["MLB-WIN-FG-EV1-LARS000"]
-    assert str(s["MLB-WIN-FG-EV1-LARS000"].settlement_price) == "1.0000"
+    stored = {x: (v, f) for x, v, f in loaded(spark, store_dir, "market", "symbol", "trade_volume", "source_file")}
+    assert stored[key] == (40, DAY2)
+    assert set(stored) == {"MLB-WIN-FG-EV1-LARS000", key, "MLB-WIN-FG-EV3-LARS000"}
+
+
+def test_an_upsert_reads_only_the_touched_days(spark, tmp_path, monkeypatch):
+    store_dir = str(tmp_path / "store")
+    rows = spark.sql("SELECT explode(sequence(DATE'2026-07-01', DATE'2026-07-09')) AS business_date, 'A' AS symbol, 1L AS n, 'a.csv' AS source_file, 1L AS source_row")
+    store.upsert(rows, store_dir, "market", ["business_date", "symbol"], "business_date")
+    staged = []
+    monkeypatch.setattr(store, "_stage", lambda df, by, stage=store._stage: staged.append(df) or stage(df, by))
+    store.upsert(rows.filter("business_date = '2026-07-04'").withColumn("n", F.lit(2)), store_dir, "market", ["business_date", "symbol"], "business_date")
+    plan = staged[0]._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(business_date" in plan and "= 2026-07-04)" in plan
+    assert loaded(spark, store_dir, "market", "n") == [(1,)] * 8 + [(2,)]
+
+
+def test_an_empty_store_has_an_empty_market_table(spark, tmp_path):
+    full = load_market_table(spark, write_landing(spark, tables(ROWS)))
+    empty = load_market_table(spark, str(tmp_path))
+    assert empty.dtypes == full.dtypes and empty.count() == 0
