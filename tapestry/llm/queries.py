@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapestry.llm import fingerprints, html_text, line_dedup, mixing, near_duplicates, packing, personal_data, preference_ranking, quality_rules, toxicity
+from tapestry.llm import fingerprints, html_text, line_dedup, mixing, near_duplicates, packing, personal_data, preference_ranking, quality_rules, sharding, toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,3 +77,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = map(number, personal_data.BASE)
     digest = F.sha2(personal_data.listed(base), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, personal_data.listed(F.col("spans")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, of 40 with equal row counts, and the slot in it of every document."""
+    return sharding.shard_places(documents(spark, folder), 40)
