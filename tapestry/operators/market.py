@@ -8,10 +8,10 @@ where it is (league, event_id).  "Traded" means ``trade_volume > 0``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapestry.functions.clean import MONEY_TYPE
+from tapestry.functions.clean import MONEY_TYPE, strip
 from tapestry.functions.periods import period_of, period_step
 
 
@@ -377,3 +377,45 @@ def code_first_seen(m: DataFrame, code_labels: DataFrame) -> DataFrame:
     ).select("dimension", "code", "first_date", F.col("_code").isNotNull().alias("known"))
     unknown = out.groupBy("dimension").agg(F.count_if(~F.col("known")).alias("unknown_in_dimension"))
     return out.join(unknown, "dimension").select("dimension", "code", "first_date", "known", "unknown_in_dimension")
+
+
+# Ranks that one row is expanded to at a time.
+_EXPANDED = 10_000
+
+
+def concentration_curve(market: DataFrame) -> DataFrame:
+    """Traded contract-days ranked by volume, with the cumulative share of all volume.
+
+    Equal volumes form one run with a count, and only runs are put in order.  Distinct
+    volumes add up to the total at least, so a total of V has fewer than sqrt(2 V) runs.
+    Each run is then expanded to its ranks, in chunks that tasks share.
+    """
+    runs = market.filter(traded()).groupBy("trade_volume").agg(F.count(F.lit(1)).alias("n"))
+    exact = F.col("trade_volume").cast("decimal(20,0)") * F.col("n")
+    larger = Window.orderBy(F.col("trade_volume").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    every = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = runs.withColumns({"volume": exact, "ranks": F.coalesce(F.sum("n").over(larger), F.lit(0))})
+    runs = runs.withColumns({"before": F.coalesce(F.sum("volume").over(larger), F.lit(0)), "total": F.sum("volume").over(every)})
+    chunks = runs.withColumn("start", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("n"), F.lit(_EXPANDED).cast("bigint"))))
+    chunks = chunks.repartition("trade_volume", "start")
+    end = F.least(F.col("start") + _EXPANDED - 1, F.col("n"))
+    ranked = chunks.withColumn("k", F.explode(F.sequence("start", end)))
+    volume = F.col("before") + F.col("trade_volume").cast("decimal(20,0)") * F.col("k")
+    return ranked.select((F.col("ranks") + F.col("k")).alias("rank"), "trade_volume", (volume.cast("double") / F.col("total").cast("double")).alias("cum_share"))
+
+
+def open_interest_breaks(market: DataFrame) -> DataFrame:
+    """Contract-days whose open interest moved by more than the day's volume can explain.
+
+    Compares each row with the symbol's previous one, however long ago.  Settled rows
+    are not reported, as settlement clears open interest, but serve as previous rows.  A
+    symbol has one row a day, so its rows are few.
+    """
+    by_day = Window.partitionBy("symbol").orderBy("business_date")
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    rows = market.filter(F.col("symbol") != "").select("business_date", "symbol", known("open_interest").alias("open_interest"), known("trade_volume").alias("trade_volume"), "status")
+    rows = rows.withColumns({"previous_date": F.lag("business_date").over(by_day), "previous_open_interest": F.lag("open_interest").over(by_day)})
+    rows = rows.withColumns({"days": F.datediff("business_date", "previous_date"), "change": F.col("open_interest") - F.col("previous_open_interest")})
+    settled = F.coalesce(F.startswith(F.lower(strip("status")), F.lit("settled")), F.lit(False))
+    rows = rows.filter(F.col("previous_date").isNotNull() & (F.abs("change") > F.col("trade_volume")) & ~settled)
+    return rows.select("business_date", "symbol", "previous_date", "days", "previous_open_interest", "open_interest", "change", "trade_volume")

@@ -27,13 +27,41 @@ def _vwap(price: str = "price", qty: str = "quantity") -> F.Column:
     return F.when(total != 0, F.coalesce(priced, F.lit(0)).cast("double") / total.cast("double"))
 
 
-def _time_order() -> F.Column:
-    return F.struct(
-        F.col("transaction_ts").isNull().alias("no_time"),
-        F.col("transaction_ts").alias("ts"),
-        F.col("source_file").alias("file"),
-        F.col("source_row").alias("row"),
-    )
+# Above any line number of a file.
+_ROWS = 10**15
+
+
+def _moment(ts: str = "transaction_ts") -> F.Column:
+    """A wall-clock time in microseconds, as an exact decimal."""
+    minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
+    seconds = minutes.cast("decimal(18,0)") * 60 + F.expr(f"extract(SECOND FROM {ts})")
+    return (seconds * 1_000_000).cast("decimal(20,0)")
+
+
+def _placed(moment: F.Column) -> F.Column:
+    """Order of a file's lines by time and line, in one number.
+
+    Numbers have a fixed width, so aggregates over them are hashed; with text in the key
+    all trades would be sorted.
+    """
+    return (moment.cast("decimal(38,0)") * F.lit(_ROWS).cast("decimal(16,0)") + F.col("source_row")).cast("decimal(38,0)")
+
+
+def _first_and_last(place: str) -> dict[str, F.Column]:
+    """Within a file: the first and last price and their places."""
+    return {
+        "_first": F.min_by("price", place),
+        "_first_at": F.min(place),
+        "_last": F.max_by("price", place),
+        "_last_at": F.max(place),
+    }
+
+
+def _over_files(end: str) -> F.Column:
+    """The first or last price of several files: by time, then by file name."""
+    at = F.struct(F.expr(f"_{end}_at DIV {_ROWS}"), "source_file")
+    at = F.when(F.col(f"_{end}_at").isNotNull(), at)
+    return F.min_by("_first", at) if end == "first" else F.max_by("_last", at)
 
 
 def trade_kpis(t: DataFrame) -> DataFrame:
@@ -79,20 +107,30 @@ def trades_by_hour(t: DataFrame) -> DataFrame:
 def contract_vwap(t: DataFrame, n: int = 25) -> DataFrame:
     """Per-symbol trades, contracts, VWAP, price range, first and last price; top n.
 
-    All aggregates here combine partially on the map side, so a symbol that
-    holds a large share of the tape is pre-reduced in every task before the
-    shuffle.
+    Trades are first reduced per symbol and file, in every task before the shuffle, so
+    a symbol that holds a large share of the tape sends few rows.
     """
-    per_symbol = t.groupBy("symbol").agg(
-        F.any_value("league_raw").alias("league_raw"),
-        F.any_value("market").alias("market"),
+    # Trades without a time come last.
+    moment = F.coalesce(_moment(), F.lit(9 * 10**18).cast("decimal(20,0)"))
+    per_file = t.withColumn("_place", _placed(moment)).groupBy("symbol", "league_raw", "market", "source_file").agg(
         F.count(F.lit(1)).alias("trades"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("contracts"),
-        _vwap().alias("vwap"),
+        F.sum("quantity").alias("contracts"),
+        F.sum(F.col("price") * F.col("quantity").cast("decimal(20,0)")).alias("paid"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.min_by("price", _time_order()).alias("first_price"),
-        F.max_by("price", _time_order()).alias("last_price"),
+        *(c.alias(name) for name, c in _first_and_last("_place").items()),
+    )
+    vwap = F.coalesce(F.sum("paid"), F.lit(0)).cast("double") / F.sum("contracts").cast("double")
+    per_symbol = per_file.groupBy("symbol").agg(
+        F.any_value("league_raw").alias("league_raw"),
+        F.any_value("market").alias("market"),
+        F.sum("trades").alias("trades"),
+        F.coalesce(F.sum("contracts"), F.lit(0)).cast("bigint").alias("contracts"),
+        F.when(F.sum("contracts") != 0, vwap).alias("vwap"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+        _over_files("first").alias("first_price"),
+        _over_files("last").alias("last_price"),
     )
     return per_symbol.orderBy(F.col("contracts").desc(), "symbol").limit(n).select(
         "symbol",
@@ -108,6 +146,41 @@ def contract_vwap(t: DataFrame, n: int = 25) -> DataFrame:
     )
 
 
+def price_bars(t: DataFrame, minutes: int = 60) -> DataFrame:
+    """Open, high, low, close, VWAP, trades and contracts per symbol and bar of `minutes`.
+
+    Bars start at wall-clock midnight; trades without a time are in none, and a bar
+    without trades has no row.  A trade without a price counts only as trade and volume.
+    """
+    if minutes < 1 or 1440 % minutes:
+        raise ValueError("minutes must divide a day of 1440")
+    of_day = F.hour("transaction_ts") * 60 + F.minute("transaction_ts")
+    into = F.make_dt_interval(mins=(F.floor(of_day / minutes) * minutes).cast("int"))
+    start = F.to_date("transaction_ts").cast("timestamp_ntz") + into
+    amount = F.col("quantity").cast("decimal(20,0)")
+    timed = t.filter(F.col("transaction_ts").isNotNull()).withColumns(
+        {"bar_start": start, "_place": F.when(F.col("price").isNotNull(), _placed(_moment()))}
+    )
+    per_file = timed.groupBy("symbol", "bar_start", "source_file").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.sum("quantity").alias("contracts"),
+        F.sum(F.col("price") * amount).alias("paid"),
+        F.sum(F.when(F.col("price").isNotNull(), amount)).alias("priced"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        *(c.alias(name) for name, c in _first_and_last("_place").items()),
+    )
+    return per_file.groupBy("symbol", "bar_start").agg(
+        _over_files("first").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        _over_files("last").alias("close"),
+        F.when(F.sum("priced") != 0, F.sum("paid").cast("double") / F.sum("priced").cast("double")).alias("vwap"),
+        F.sum("trades").alias("trades"),
+        F.sum("contracts").cast("bigint").alias("contracts"),
+    )
+
+
 def trade_size_distribution(t: DataFrame) -> DataFrame:
     """Number of trades per exact quantity (0 and negatives included)."""
     return t.groupBy("quantity").agg(F.count(F.lit(1)).alias("trades")).orderBy("quantity")

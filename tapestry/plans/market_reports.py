@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tapestry.operators import market as mk
 from tapestry.operators import settlements as st
-from tapestry.operators.ranking import number_rows
 from tapestry.plans.report_sql import REPORT_TABLES_SQL, VERIFIED_NAMES_CTES
 from tapestry.plans.tables import ReportTables
 
@@ -397,20 +396,7 @@ FROM ks
 
 def concentration_curve(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Traded contract-days ranked by volume with the cumulative share of all volume."""
-    traded = _m(spark, landing_dir).filter(F.col("trade_volume") > 0)
-    total = traded.agg(F.sum("trade_volume").alias("t")).first().t or 0
-    ranked = number_rows(
-        traded.select("trade_volume", "business_date", "symbol"),
-        [F.col("trade_volume").desc(), F.col("business_date"), F.col("symbol")],
-        "rank",
-        running="trade_volume",
-        running_col="cum_volume",
-    )
-    return ranked.select(
-        "rank",
-        "trade_volume",
-        (F.col("cum_volume").cast("double") / F.lit(float(total) if total else None)).alias("cum_share"),
-    )
+    return mk.concentration_curve(_m(spark, landing_dir))
 
 
 CONCENTRATION_CURVE_SQL = (
