@@ -34,11 +34,14 @@ SHIFTS = _RANDOM.randint(0, 1 << 63, CHUNKS * CHUNK, dtype="u8")
 MIX, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Shingles that one task holds of a group, 8 bytes each.
 BLOCK = 2_000_000
+#: Bits, 8 MB of them, that tell which documents are candidates before their texts are read
+#: again.  With many more candidates than bits, other documents are read too.
+BITS = 1 << 26
 LEADERS = 64
 
 
 def shingles(text: str | None, width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of `width` words, A-Z lower-cased.
+    """Sorted distinct 48-bit hashes of all runs of `width` words, A-Z lower-cased.
 
     With fewer words the whole text is one run; without words there is none.
     """
@@ -51,7 +54,35 @@ def shingles(text: str | None, width: int) -> np.ndarray:
     for k in range(width):
         runs = (runs ^ hashes[k : k + len(runs)]) * MIX
         runs ^= runs >> np.uint64(29)
-    return np.unique(runs)
+    return np.unique(runs >> np.uint64(16))
+
+
+def packed(runs: np.ndarray) -> bytes:
+    """Sorted hashes as differences, first all lowest bytes, then all next ones.
+
+    The highest bytes are nearly all zero, so what is written takes five bytes a hash.
+    """
+    return np.diff(runs, prepend=np.uint64(0)).view("u1").reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, "u1").reshape(8, -1).T).view("u8").ravel(), dtype="u8")
+
+
+def _bits(ids: DataFrame) -> np.ndarray:
+    """A bitmap with the bit of every doc_id set; equal bits of other ids do no harm."""
+    at = F.pmod(F.xxhash64("doc_id"), F.lit(BITS)) + 1  # Spark counts bits from 1
+    parts = ids.select(at.alias("at")).groupBy(F.bitmap_bucket_number("at").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    found = np.zeros((BITS // 32768 + 2, 4096), "u1")
+    for part, bits in parts.collect():
+        found[part] |= np.frombuffer(bits, "u1")
+    return found
+
+
+def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether each place, from 0, is set; buckets of 32,768 bits are numbered from 1."""
+    within = at % 32768
+    return (bits[at // 32768 + 1, within // 8] >> (within % 8) & 1).astype(bool)
 
 
 def keys(runs: np.ndarray) -> np.ndarray:
@@ -113,7 +144,7 @@ def _linked(members: DataFrame, similarity: int) -> DataFrame:
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node", ignore_index=True)
-        sets = [np.frombuffer(x, "u8") for x in frame["runs"]]
+        sets = [unpacked(x) for x in frame["runs"]]
         found = similar_sets(np.flatnonzero(frame["query"]).tolist(), sets, similarity)
         # Labels name the set they began with, so a link's second end is that set.
         return pd.DataFrame([(frame["node"][a], frame["node"][b]) for a, b in found], columns=["a", "b"])
@@ -131,15 +162,19 @@ def _links(docs: DataFrame, classes: DataFrame, width: int, similarity: int, blo
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
     members = saved(members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "candidates")
 
+    bits = _bits(members)
+
     def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [shingles(t.as_py(), width).tobytes() for t in batch["text"]]
-            own = [xxhash.xxh3_128_digest(r) == n.as_py() for r, n in zip(runs, batch["node"])]  # ids may repeat
-            whole = pa.record_batch([*(batch[c] for c in ("node", "group", "blocks", "block")), pa.array(runs, pa.binary())], names=["node", "group", "blocks", "block", "runs"])
-            yield whole.filter(pa.array(own, pa.bool_()))
-
-    texts = beside(docs.select(F.col("doc_id").cast("long"), "text"), members.drop("n_shingles"), ("doc_id",), "inner")
-    sets = saved(texts.select("node", "group", "blocks", "block", "text").mapInArrow(with_runs, "node binary, group binary, blocks int, block int, runs binary").dropDuplicates(["node"]), "sets")
+            texts = batch["text"].filter(pa.array(_is_set(bits, batch["at"].to_numpy())))
+            runs = [r for r in (shingles(t.as_py(), width) for t in texts) if len(r)]
+            nodes = [xxhash.xxh3_128_digest(r.tobytes()) for r in runs]
+            yield pa.record_batch([pa.array(nodes, pa.binary()), pa.array(map(packed, runs), pa.binary())], names=["node", "runs"])
+
+    # Only the sets of candidates are shuffled, never texts.
+    texts = docs.select(F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(BITS)).alias("at"), "text")
+    sets = texts.mapInArrow(with_runs, "node binary, runs binary").join(members.drop("n_shingles", "doc_id"), "node")
+    sets = saved(sets.dropDuplicates(["node"]).select("node", "group", "blocks", "block", "runs"), "sets")
 
     whole = sets.filter("blocks = 1").select("node", "runs", F.lit(True).alias("query"), "group", F.lit(0).alias("part"), "block")
     large = sets.filter("blocks > 1")
