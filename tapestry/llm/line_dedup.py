@@ -64,23 +64,24 @@ def _wanted_words(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _neighbourhood(lines: DataFrame) -> DataFrame:
-    """key, role, id and place for the whole line and for every line with a word left out.
+    """key, role and place for the whole line and for every line with a word left out.
 
     A line's hash is the exclusive or of its words' hashes with their positions, so a
-    running one gives all variants in a single pass over the words.
+    running one gives all variants in a single pass over the words.  The place names the
+    distinct line, and words are shuffled as one hash each.
     """
     at = lambda shift: F.xxhash64("word", F.col("i") - shift)
-    line = Window.partitionBy("id")
+    line = Window.partitionBy("place")
     before = line.orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
-    rows = lines.select("id", "place", F.posexplode("words").alias("i", "word"))
-    rows = rows.select("id", "place", "i", at(0).alias("here"), at(1).alias("moved"))
+    rows = lines.select("place", F.posexplode(F.transform("words", lambda w: F.xxhash64(w))).alias("i", "word"))
+    rows = rows.repartition("place").select("place", "i", at(0).alias("here"), at(1).alias("moved"))
     rows = rows.withColumn("change", F.coalesce(F.bit_xor(F.col("here").bitwiseXOR(F.col("moved"))).over(before), F.lit(0)))
     rows = rows.withColumn("all_moved", F.bit_xor("moved").over(line)).withColumn("whole", F.bit_xor("here").over(line))
     without = F.col("all_moved").bitwiseXOR(F.col("moved")).bitwiseXOR(F.col("change"))
     variant = lambda key, role: F.struct(key.alias("key"), F.lit(role).alias("role"))
     keys = F.array(variant(F.xxhash64(without, "i"), "replaced"), variant(without, "longer"))
     keys = F.when(F.col("i") == 0, F.concat(keys, F.array(variant(F.col("whole"), "shorter")))).otherwise(keys)
-    return rows.select("id", "place", F.explode(keys).alias("x")).select("id", "place", "x.*")
+    return rows.select("place", F.explode(keys).alias("x")).select("place", "x.*")
 
 
 def _one_word_apart(a: Column, b: Column) -> Column:
@@ -97,13 +98,12 @@ def near_repeats(docs: DataFrame, lines: DataFrame) -> DataFrame:
     keys = saved(_neighbourhood(texts), "variants")
     shared = saved(keys.groupBy("key").agg(F.count("*").alias("many")).filter("many > 1"), "shared-keys")
     keys = saved(grouped(keys, shared, "key"), "shared-variants")
-    earliest = lambda role: F.min(F.when(F.col("role") == role, F.struct("place", "id"))).alias(role)
+    earliest = lambda role: F.min(F.when(F.col("role") == role, F.col("place"))).alias(role)
     groups = keys.groupBy("key").agg(F.count("*").alias("many"), *map(earliest, ("replaced", "longer", "shorter")))
     groups = saved(groups.filter("replaced is not null or (longer is not null and shorter is not null)"), "variant-groups")
     partner = F.when(F.col("role") == "replaced", F.col("replaced")).when(F.col("role") == "longer", F.col("shorter")).otherwise(F.col("longer"))
-    pairs = grouped(keys.drop("many"), groups, "key").select("id", "place", partner.alias("partner")).filter("partner.place < place")
-    pairs = pairs.select("id", F.col("partner.id").alias("other")).distinct()
-    pairs = pairs.join(texts.select("id", "words"), "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("other_words")), "other")
+    pairs = grouped(keys.drop("many"), groups, "key").select("place", partner.alias("other")).filter("other < place").distinct()
+    pairs = pairs.join(texts.select("place", "id", "words"), "place").join(texts.select(F.col("place").alias("other"), F.col("words").alias("other_words")), "other")
     return pairs.filter(_one_word_apart(F.col("words"), F.col("other_words"))).select("id").distinct()
 
 
