@@ -3,8 +3,8 @@
 A source's target is its share of all words.  Each document is expected to enter
 the mix as often as its source's target exceeds its source's words.  The whole
 part of that number is certain: the document gets so many copies.  The rest is an
-inclusion probability, whose odds a preference column may raise or lower.  The
-documents of a source are ranked by random odds over inclusion odds, and those
+inclusion probability.  Its odds are in proportion to the variety of the document's
+words, distinct ones over all, or to a preference column.  The documents of a source are ranked by random odds over inclusion odds, and those
 that come first are taken until the source's remaining words are used up.
 
 The cut in each ranking is found by sums over cells of the rank value, in two
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapestry.llm.staging import beside, saved
-from tapestry.llm.text import once, words
+from tapestry.llm.text import once, share, words
 
 CELLS = 4096
 PAST_ALL = 2.0
@@ -28,22 +28,20 @@ PAST_ALL = 2.0
 def measured(docs: DataFrame, seed: int = 1, preference: str | None = None, whole: bool = False) -> DataFrame:
     """doc_id, source, size in words, preference and the document's uniform draw.
 
-    With `whole`, the column `document` holds all columns of the row.
+    The preference is that column, null counting as 1, or else the text's distinct words
+    over all its words.  With `whole`, the column `document` holds all columns of the row.
 
     The draw depends on doc_id, text and seed only, so reruns agree; rows that are
     equal in both share one draw and are taken alike.
     """
     draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    liked = F.greatest(F.coalesce(F.col(preference).cast("double"), F.lit(1.0)), F.lit(0.0)) if preference else F.lit(1.0)
+    word = once(words(F.col("text")))
+    variety = share(F.size(F.array_distinct("word")), F.size("word"))
+    liked = F.greatest(F.coalesce(F.col("liked").cast("double"), F.lit(1.0)), F.lit(0.0)) if preference else variety
     document = [F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole else []
-    return docs.select(
-        "doc_id",
-        F.col("source").cast("string").alias("source"),
-        once(F.size(words(F.col("text"))).cast("long")).alias("size"),
-        liked.alias("liked"),
-        once(draw).alias("draw"),
-        *document,
-    )
+    asked = [F.col(f"`{preference}`").alias("liked")] if preference else []
+    rows = docs.select("doc_id", F.col("source").cast("string").alias("source"), word.alias("word"), once(draw).alias("draw"), *asked, *document)
+    return rows.select("doc_id", "source", F.size("word").cast("long").alias("size"), once(liked).alias("liked"), "draw", *(["document"] if whole else []))
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0) -> DataFrame:
@@ -147,7 +145,11 @@ def mix_sizes(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: flo
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 1, preference: str | None = None) -> DataFrame:
-    """The documents in the mix, with all their columns, each as often as it is taken."""
+    """The documents in the mix, with all their columns, each as often as it is taken.
+
+    Null and blank texts are never taken, a null source is a source of its own, and rows
+    equal in doc_id and text are taken alike.  An empty table gives no rows.
+    """
     rules = rules_for(saved(measured(docs, seed, preference), "sizes"), weights, most)
     taken = copies(measured(docs, seed, preference, whole=True), rules).filter(F.col("copies") > 0)
     return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -47,7 +47,6 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.keep = keep
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}

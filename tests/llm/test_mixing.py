@@ -56,3 +56,20 @@ def test_empty_and_repeated_rows(spark):
     assert mixing.mix_sizes(spark.createDataFrame([], schema)).collect() == []
     same = mixing.mix_sizes(spark.createDataFrame([(1, "a b", "s")] * 4 + [(None, None, None)], schema)).collect()
     assert len(same) == 5 and len({r.taken for r in same if r.size == 2}) == 1
+
+
+def test_inclusion_follows_the_odds(spark):
+    # Half of the texts repeat one word, and half have three times their variety.
+    texts = ["w w w w w w", "a b c w w w"]
+    docs = spark.range(40_000).selectExpr("id doc_id", f"if(id % 2 = 0, '{texts[0]}', '{texts[1]} ') text", "if(id < 10000, 'a', 'b') source", "'old' liked", "0 size")
+    found = mixing.mix_sizes(docs)
+    shares = {(r.source_size, r.kind): r.share for r in found.selectExpr("source_size", "doc_id % 2 kind", "taken / size copies").groupBy("source_size", "kind").agg({"copies": "avg"}).toDF("source_size", "kind", "share").collect()}
+    for size in {s for s, _ in shares}:
+        plain, varied = (shares[size, k] % 1 for k in (0, 1))
+        # "w" is 1 distinct word of 6, the other text has 4.
+        assert varied / (1 - varied) / (plain / (1 - plain)) == pytest.approx(4, rel=0.15)
+
+
+def test_very_long_texts_are_measured_whole(spark):
+    docs = spark.createDataFrame([(1, "word " * 400_000, "s"), (2, "x", "s")], "doc_id long, text string, source string")
+    assert {r.doc_id: r.size for r in mixing.mix_sizes(docs).collect()} == {1: 400_000, 2: 1}

@@ -15,7 +15,6 @@ ODD = ["", " ", "a", "a  b", "a\n \nb", "a \n b", "don't  stop\t\tnow ", "\n\n x
 
 def test_encoder_equals_whole_text_encoding():
     whole = Tokenizer.from_file(PATH)
-    whole.encode_special_tokens = True
     texts = [t or "" for t in ODD]
     rng = np.random.RandomState(3)
     texts += ["".join(rng.choice(list("ab ,.'1\n\t  "), 60)) for _ in range(300)]
@@ -45,7 +44,6 @@ def test_pack_places_every_token_once(spark):
     size = 32
     rows = packing.pack(docs, PATH, size).collect()
     whole = Tokenizer.from_file(PATH)
-    whole.encode_special_tokens = True
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
         by_doc[r.doc_id].append(r)
