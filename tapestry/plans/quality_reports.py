@@ -11,6 +11,8 @@ from tapestry.operators.market import filter_rows
 from tapestry.plans import report_sql as rs
 from tapestry.plans.report_sql import REPORT_TABLES_SQL
 from tapestry.plans.tables import ReportTables
+from tapestry.session import scratch_dir
+from tapestry.sources import store
 from tapestry.sources.landing import Landing
 
 
@@ -202,10 +204,15 @@ FROM dec d WHERE d.symbol IN (SELECT symbol FROM m_lines) AND d.outcome_code IS
 )
 
 
-def parse_warnings(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every input line whose symbol failed to decode, carries a warning, or has no date."""
-    rt = ReportTables(spark, landing_dir)
-    return q.parse_warnings(rt.market_lines, rt.settlement_lines, rt.trade_lines, rt.book)
+def parse_warnings(spark: SparkSession, landing_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Every input line whose symbol failed to decode, carries a warning, or has no date.
+
+    They are written to the store by source file and read back from there.
+    """
+    rt, store_dir = ReportTables(spark, landing_dir), store_dir or scratch_dir(spark, "store")
+    found = q.parse_warnings(rt.market_lines, rt.settlement_lines, rt.trade_lines, rt.book)
+    store.overwrite_partitions(found, store_dir, "parse_warnings", ["source_file"])
+    return spark.read.schema(found.schema).parquet(store.table_path(store_dir, "parse_warnings")).select(*found.columns)
 
 
 PARSE_WARNINGS_SQL = (

@@ -10,6 +10,8 @@ from tapestry.operators import settlements as st
 from tapestry.operators import trades as tr
 from tapestry.plans.report_sql import REPORT_TABLES_SQL, VERIFIED_NAMES_CTES
 from tapestry.plans.tables import ReportTables
+from tapestry.session import scratch_dir
+from tapestry.sources import store
 
 
 def _t(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -295,9 +297,11 @@ FROM s ORDER BY settlement_ts DESC NULLS LAST, report_date, symbol LIMIT 200
 )
 
 
-def build_verified_names(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """One verified display name per (league, outcome code) from settlement market names."""
-    return st.verified_names(_s(spark, landing_dir))
+def build_verified_names(spark: SparkSession, landing_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the table of verified names, one per (league, outcome code), and return it."""
+    names, store_dir = st.verified_names(_s(spark, landing_dir)), store_dir or scratch_dir(spark, "store")
+    store.replace_table(names, store_dir, "verified_names", stage=store_dir == landing_dir)
+    return spark.read.schema(names.schema).parquet(store.table_path(store_dir, "verified_names"))
 
 
 BUILD_VERIFIED_NAMES_SQL = REPORT_TABLES_SQL + VERIFIED_NAMES_CTES + "SELECT * FROM vn"

@@ -49,24 +49,31 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
+def _batch_files(landed: DataFrame) -> list[str]:
+    """Names of the batch's files, as many as one trigger takes."""
+    return [r.source_file for r in landed.select("source_file").distinct().collect()]
+
+
 def _add_to_files(
     rows: DataFrame, landed: DataFrame, batch_id: int, store_dir: str, name: str, partition_cols: list[str]
-) -> None:
+) -> DataFrame:
     """Store a batch's rows beside those that earlier batches stored for the same files.
 
-    `landed` has the source_file and source_row of every line of the batch.
+    `landed` has the source_file and source_row of every line of the batch.  Only the
+    partitions of its files are read and written; returns what they hold now.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    known = store.read_stored(spark, store_dir, name) is not None
+    files = _batch_files(landed)
+    own = lambda: spark.read.schema(rows.schema).parquet(store.table_path(store_dir, name)).filter(F.col("source_file").isin(files))
+    out, known = rows, store.read_stored(spark, store_dir, name) is not None
     if known:
-        stored = spark.read.schema(rows.schema).parquet(store.table_path(store_dir, name))
-        stored = stored.filter(~F.col("batch_id").eqNullSafe(batch_id))
-        stored = stored.join(landed.select("source_file").distinct(), "source_file", "left_semi")
+        stored = own().filter(~F.col("batch_id").eqNullSafe(batch_id))
         again = stored.join(landed.select("source_file", "source_row"), ["source_file", "source_row"], "left_semi")
         kept = stored.join(again.select("source_file").distinct(), "source_file", "left_anti")
-        rows = rows.unionByName(kept)
-    store.overwrite_partitions(rows, store_dir, name, partition_cols, stage=known)
+        out = rows.unionByName(kept)
+    store.overwrite_partitions(out, store_dir, name, partition_cols, stage=known)
+    return own()
 
 
 def start_tape_ingest(
@@ -111,9 +118,7 @@ def start_daily_volume(
         decoded = ingest.decode_and_label(lines, book).select(
             "report_date", "league_raw", "quantity", "notional_at_price", "source_file", "source_row"
         )
-        _add_to_files(decoded, lines, batch_id, store_dir, "daily_volume_lines", ["source_file"])
-        stored = rows.sparkSession.read.schema(decoded.schema).parquet(store.table_path(store_dir, "daily_volume_lines"))
-        stored = stored.join(lines.select("source_file").distinct(), "source_file", "left_semi")
+        stored = _add_to_files(decoded, lines, batch_id, store_dir, "daily_volume_lines", ["source_file"])
         per_file = stored.groupBy("source_file", "report_date", "league_raw").agg(
             F.count(F.lit(1)).alias("trades"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("contracts"),
@@ -165,9 +170,13 @@ def start_market_upsert(
             }
         ).select(*ingest.MARKET_COLUMNS)
         store.upsert(decoded, store_dir, "market", ["business_date", "symbol"], "business_date")
-        store.overwrite_partitions(q.warning_rows(lines, "business_date", book), store_dir, "parse_warnings", ["source_file"])
+        _add_to_files(q.warning_rows(lines, "business_date", book), lines, batch_id, store_dir, "parse_warnings", ["source_file"])
+        # The log counts a file's lines over all the parts in which it landed.
+        checked = ingest.decode_and_label(lines.select("business_date", "symbol", "source_file", "source_row"), book)
+        checked = checked.select("business_date", "source_file", "source_row", "parse_ok", "warning")
+        counted = _add_to_files(checked, lines, batch_id, store_dir, "market_lines", ["source_file"])
         files = lines.select(F.col("source_file").alias("file_name"), F.lit(1).cast("bigint").alias("byte_size")).distinct()
-        log = q.ingest_log_rows(files, lines, None, None, book).withColumn("ingested_at", F.current_timestamp())
+        log = q.log_from_counts(files, q.file_counts(counted, clean.MARKET, "business_date")).withColumn("ingested_at", F.current_timestamp())
         # One log row per committed file, replaced if the file is replayed.
         store.overwrite_partitions(log, store_dir, "ingest_log_by_file", ["source_file"])
         lines.unpersist()

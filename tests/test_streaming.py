@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tapestry.operators.labels import CodeBook
+from tapestry.plans.quality_reports import ingest_log_summary, parse_warnings
 from tapestry.plans.tables import ReportTables
 from tapestry.sources import store
 from tapestry.streaming import file_ingest as fi
@@ -88,3 +89,19 @@ def test_files_in_several_parts_keep_all_rows(spark):
     # The whole file lands once more and replaces what its parts stored.
     tape.coalesce(1).write.mode("append").partitionBy("source_file").parquet(target)
     run_and_compare()
+
+
+def test_market_files_in_parts_are_logged_whole(spark):
+    rt = ReportTables(spark, landing("sf0.001"))
+    rows = rt.landing.market_rows
+    files = [r.source_file for r in rows.groupBy("source_file").count().orderBy(F.desc("count"), "source_file").limit(2).collect()]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for part in range(2):
+        own = rows.filter(F.col("source_file").isin(files) & (F.col("source_row") % 2 == part))
+        own.coalesce(1).write.mode("append").partitionBy("source_file").parquet(f"{work}/landing")
+    book = CodeBook(rt.landing.code_labels, rt.landing.team_labels)
+    fi.start_market_upsert(spark, f"{work}/landing", f"{work}/store", f"{work}/cp", book, max_files=1).awaitTermination()
+    log = store.read_stored(spark, f"{work}/store", "ingest_log_by_file").select("source_file", "rows_total", "rows_warned", "business_date")
+    assert rows_of(log) == rows_of(ingest_log_summary(spark, landing("sf0.001")).filter(F.col("source_file").isin(files)).select(*log.columns))
+    flagged = store.read_stored(spark, f"{work}/store", "parse_warnings").select("source_file", "source_row", "warning")
+    assert rows_of(flagged) == rows_of(parse_warnings(spark, landing("sf0.001")).filter(F.col("source_file").isin(files)).select(*flagged.columns))
