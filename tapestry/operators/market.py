@@ -337,13 +337,13 @@ def top_k_share(m: DataFrame) -> DataFrame:
 
 def new_leagues(m: DataFrame, code_labels: DataFrame) -> DataFrame:
     """First date of each league, flagged when unlabelled or debuting on the latest date."""
-    latest = m.agg(F.max("business_date").alias("latest")).first().latest
-    first = m.filter(F.col("league_raw").isNotNull()).groupBy("league_raw").agg(
-        F.min("business_date").alias("first_date")
-    )
+    # The latest date of all comes from the leagues' own, so M is read once.
+    leagues = m.groupBy("league_raw").agg(F.min("business_date").alias("first_date"), F.max("business_date").alias("last_date"))
+    latest = F.max("last_date").over(Window.partitionBy(F.lit(0)))
+    first = leagues.withColumn("latest", latest).filter(F.col("league_raw").isNotNull())
     known = code_labels.filter(F.col("dimension") == "league").select(F.col("code").alias("_code")).distinct()
     out = first.join(known, F.col("league_raw") == F.col("_code"), "left")
-    debut = F.coalesce(F.col("first_date") == F.lit(latest), F.lit(False))
+    debut = F.coalesce(F.col("first_date") == F.col("latest"), F.lit(False))
     is_known = F.col("_code").isNotNull()
     return out.select(
         "league_raw",

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapestry.operators import breakdown as bd
 from tapestry.plans.report_sql import REPORT_TABLES_SQL
@@ -81,21 +80,3 @@ UNION ALL
 SELECT period, 'Total' AS league, round(sum(value), 2) AS value FROM cells GROUP BY period
 """
 )
-
-
-def publish_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The breakdown rows in published order: by date, then MLB, KBO, NPB, PGA, rest A-Z."""
-    daily = bd.daily_league_breakdown(ReportTables(spark, landing_dir).market)
-    return bd.in_league_order(daily)
-
-
-__all__ = [
-    "daily_league_breakdown",
-    "weekly_league_breakdown",
-    "league_pivot",
-    "publish_rows",
-    "DAILY_LEAGUE_BREAKDOWN_SQL",
-    "WEEKLY_LEAGUE_BREAKDOWN_SQL",
-    "LEAGUE_PIVOT_SQL",
-    "F",
-]
