@@ -1,16 +1,29 @@
-"""Trades valued at what their contracts settled at, and how honest their prices were."""
+"""What contracts settled at: trades valued by it, how honest their prices were, and results of games."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapestry.functions.clean import MONEY_TYPE
+from tapestry.functions.symbols import with_decoded_symbol
 
 # Settlement prices from which a contract counts as resolved YES, and up to which as NO.
 YES, NO = 0.99, 0.01
 
 
+def latest_settlements(settlements: DataFrame, *columns: str) -> DataFrame:
+    """One row per symbol: settlement_date, settlement_price and `columns` of its latest report."""
+    kept = ["settlement_price", *columns]
+    latest = settlements.filter(F.col("symbol") != "").groupBy("symbol").agg(F.max_by(F.struct("report_date", *kept), "report_date").alias("s"))
+    return latest.select("symbol", F.col("s.report_date").alias("settlement_date"), *[F.col(f"s.{c}").alias(c) for c in kept])
+
+
+def _resolved() -> F.Column:
+    """Whether the contract resolved YES; null where its settlement price decides neither."""
+    return F.when(F.col("settlement_price") >= YES, True).when(F.col("settlement_price") <= NO, False)
+
+
 def settle_trades(trades: DataFrame, settlements: DataFrame) -> DataFrame:
     """Every trade with its contract's latest settlement: cost, payout and the buyer's profit.
 
@@ -19,10 +32,8 @@ def settle_trades(trades: DataFrame, settlements: DataFrame) -> DataFrame:
     splits a symbol that holds a large share of the tape over several tasks.  A trade
     without a symbol has no settlement.
     """
-    latest = settlements.filter(F.col("symbol") != "").groupBy("symbol").agg(F.max_by(F.struct("report_date", "settlement_price"), "report_date").alias("s"))
-    latest = latest.select("symbol", F.col("s.report_date").alias("settlement_date"), F.col("s.settlement_price").alias("settlement_price"))
     # Without this hint the join would keep the grouping's partitions, and such a join is not split.
-    latest = latest.hint("rebalance")
+    latest = latest_settlements(settlements).hint("rebalance")
     rows = trades.select("source_file", "source_row", "report_date", "symbol", "league_raw", "price", "quantity").join(latest, "symbol", "left")
     value = lambda price: (F.col("quantity").cast("decimal(20,0)") * F.col(price)).cast(MONEY_TYPE)
     state = F.when(F.col("settlement_date").isNull(), "open").when(F.col("settlement_price").isNull(), "unpriced").otherwise("settled")
@@ -52,3 +63,46 @@ def price_calibration(settled: DataFrame) -> DataFrame:
         mean(F.col("outcome")).alias("yes_share"),
         mean(error * error).alias("brier"),
     )
+
+
+def line_results(settlements: DataFrame) -> DataFrame:
+    """How far each game's total or margin got, from contracts on reaching a line.
+
+    The result reached every line that settled YES (`at_least` is the highest) and stayed
+    below every line that settled NO (`below` is the lowest).  Where these cross, the
+    settlements contradict each other.
+    """
+    latest = latest_settlements(settlements.filter(F.col("line").isNotNull()))
+    rows = with_decoded_symbol(latest.select("symbol", _resolved().alias("reached")).filter("reached is not null"))
+    found = rows.filter(F.col("threshold_op") == "GTE").groupBy("league_raw", "market_raw", "source_raw", "event_id", "outcome_code").agg(
+        F.count(F.lit(1)).alias("contracts"),
+        F.max(F.when(F.col("reached"), F.col("line"))).alias("at_least"),
+        F.min(F.when(~F.col("reached"), F.col("line"))).alias("below"),
+    )
+    return found.withColumn("contradictory", F.coalesce(F.col("at_least") >= F.col("below"), F.lit(False)))
+
+
+def market_call_times(trades: DataFrame, settlements: DataFrame) -> DataFrame:
+    """When each contract's price came to the right side of one half for good.
+
+    Trades are first summed up per symbol and moment, whatever their number, so a heavily
+    traded contract reaches the ordered step as one row for each moment of its life.
+    """
+    priced = trades.filter(F.col("price").isNotNull() & F.col("transaction_ts").isNotNull() & (F.col("symbol") != ""))
+    moments = priced.groupBy("symbol", "transaction_ts").agg(
+        F.count(F.lit(1)).alias("trades"), F.min("price").alias("lowest"), F.max("price").alias("highest")
+    )
+    latest = latest_settlements(settlements, "settlement_ts").withColumn("resolved_yes", _resolved()).filter("resolved_yes is not null")
+    rows = moments.join(latest, "symbol")
+    wrong = F.when(F.col("resolved_yes"), F.col("lowest") <= 0.5).otherwise(F.col("highest") >= 0.5)
+    last_wrong = F.max(F.when(wrong, F.col("transaction_ts"))).over(Window.partitionBy("symbol"))
+    rows = rows.withColumn("last_wrong", last_wrong)
+    later = F.col("last_wrong").isNull() | (F.col("transaction_ts") > F.col("last_wrong"))
+    calls = rows.groupBy("symbol", "resolved_yes", "last_wrong", "settlement_ts").agg(
+        F.sum("trades").alias("trades"), F.min(F.when(later, F.col("transaction_ts"))).alias("called_at")
+    )
+    lead = F.col("settlement_ts") - F.col("called_at")
+    part = lambda unit: F.extract(F.lit(unit), lead)
+    seconds = part("DAY") * 86_400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+    hours = (seconds * 1_000_000).cast("double") / 3.6e9
+    return calls.select("symbol", "resolved_yes", "trades", "last_wrong", "called_at", "settlement_ts", hours.alias("lead_hours"))

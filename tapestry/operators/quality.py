@@ -151,6 +151,33 @@ def reconcile_settlements_to_market(settlements: DataFrame, market: DataFrame) -
     return both.withColumn("diff", F.col("settlements") - F.col("market_settled"))
 
 
+def reconcile_prices(market: DataFrame, trades: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per (date, symbol): market prices that differ from the tape's or the settlement report's.
+
+    Measures `high` and `low` compare the day's price range with the tape's, `settlement`
+    the closing price with the settlement report's.  A price missing on one side is no
+    difference.  The three tables are stacked and grouped once, so trades are summed up
+    before they are shuffled and a heavily traded contract is no hot key.
+    """
+    sides = [
+        (market, "business_date", {"high": "high_price", "low": "low_price", "closing": "settlement_price"}),
+        (trades, "report_date", {"dearest": "price", "cheapest": "price"}),
+        (settlements, "report_date", {"settled": "settlement_price"}),
+    ]
+    names = [name for _, _, prices in sides for name in prices]
+    stacked = None
+    for table, date, prices in sides:
+        cells = [(F.col(prices[n]) if n in prices else F.lit(None)).cast(clean.PRICE_TYPE).alias(n) for n in names]
+        rows = table.select(F.col(date).alias("date"), "symbol", *cells)
+        stacked = rows if stacked is None else stacked.unionByName(rows)
+    # M and S have one row per key, so any aggregate but a sum of them is that row's price.
+    merged = stacked.groupBy("date", "symbol").agg(*[(F.min if n == "cheapest" else F.max)(n).alias(n) for n in names])
+    pair = lambda measure, ours, other: F.struct(F.lit(measure).alias("measure"), F.col(ours).alias("market_price"), F.col(other).alias("other_price"))
+    pairs = F.array(pair("high", "high", "dearest"), pair("low", "low", "cheapest"), pair("settlement", "closing", "settled"))
+    found = merged.select("date", "symbol", F.inline(F.filter(pairs, lambda p: p["market_price"] != p["other_price"])))
+    return found.withColumn("diff", (F.col("other_price") - F.col("market_price")).cast(clean.PRICE_TYPE))
+
+
 def tape_date_roll_check(trades: DataFrame) -> DataFrame:
     """How a tape row's own business date relates to its file date (claimed: +1 day)."""
     own = clean.parse_date("business_date_raw")

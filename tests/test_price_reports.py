@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from tapestry.operators import market as mk
+from tapestry.operators import marks
 from tapestry.operators import outcomes as oc
 from tapestry.operators import trades as tr
 from tapestry.plans import ingest_jobs as ij
@@ -144,3 +145,67 @@ def test_stored_breakdown_reads_only_its_days(spark, tmp_path):
     assert rows_of(both) == rows_of(every)
     assert pr.stored_breakdown(spark, store_dir, "2026-06-07", "2026-06-01").count() == 0
     assert pr.stored_breakdown(spark, str(tmp_path / "nothing")).dtypes == every.dtypes
+
+
+def test_open_interest_is_valued_at_the_last_known_price(spark):
+    day = lambda d: datetime.date(2026, 5, d)
+    price = lambda p: None if p is None else Decimal(p)
+    rows = [
+        ("A", 1, "HKY", 10, "0.40"),
+        ("A", 9, "HKY", 20, None),
+        ("B", 9, "HKY", 5, None),
+        ("B", 12, "HKY", 5, "0.90"),
+        ("", 1, None, 3, "0.50"),
+        ("", 9, None, 3, None),
+        ("C", 9, None, None, "0.10"),
+    ]
+    m = spark.createDataFrame([(s, day(d), g, o, price(p)) for s, d, g, o, p in rows], "symbol string, business_date date, league_raw string, open_interest long, settlement_price decimal(18,4)")
+    value = lambda table: {(r.business_date.day, r.league_raw): tuple(map(float, r[2:])) for r in marks.open_interest_value(table).collect()}
+    found = value(m)
+    assert found == {(1, "HKY"): (10, 0, 0, 4), (9, "HKY"): (25, 20, 5, 8), (12, "HKY"): (5, 0, 0, 4.5), (1, None): (3, 0, 0, 1.5), (9, None): (3, 0, 3, 0)}
+    assert value(m.filter("business_date < '2026-05-12'")) == {k: v for k, v in found.items() if k[0] < 12}
+
+
+def test_probabilities_sum_to_one_whatever_the_price_level(spark):
+    day = lambda d: datetime.date(2026, 5, d)
+    rows = [("X", 1, "0.60"), ("Y", 1, "0.60"), ("Z", 2, "0.10"), ("X", 2, None), ("Y", 2, "0.30"), ("X", 3, "0.00"), ("W", 1, None)]
+    fields = "symbol string, business_date date, league_raw string, market_raw string, source_raw string, event_id string, outcome_code string, line double, unparsed_tokens string, settlement_price decimal(18,4)"
+    build = lambda factor: spark.createDataFrame(
+        [(s, day(d), "HKY", "WIN", "FULL", "late" if s == "W" else "cup", s, None, None, p and Decimal(p) * factor) for s, d, p in rows]
+        + [("V", day(1), "HKY", market, "FULL", "cup", code, line, extra, Decimal(1)) for market, code, line, extra in (("TOT", "V", None, None), ("WIN", "", None, None), ("WIN", "V", 2.5, None), ("WIN", "V", None, "junk"))],
+        fields,
+    )
+    shares = lambda factor: {(r.symbol, r.business_date.day): r.probability and round(r.probability, 9) for r in marks.event_probabilities(build(factor)).collect()}
+    found = shares(1)
+    assert found == {("X", 1): 0.5, ("Y", 1): 0.5, ("X", 2): 0.6, ("Y", 2): 0.3, ("Z", 2): 0.1, ("X", 3): None, ("W", 1): None}
+    assert shares(3) == found
+
+
+def test_results_lie_between_settled_lines(spark):
+    day = lambda d: datetime.date(2026, 5, d)
+    game = "HKY-TOT-FULL-cup"
+    rows = [
+        (f"{game}-GTE-P045", 1, 2.0), (f"{game}-GTE-P055", 1, 1.0), (f"{game}-GTE-P065", 1, 0.0), (f"{game}-GTE-P075", 1, 0.5),
+        (f"{game}-LTE-P095", 1, 1.0), (f"{game}-ABC-GTE-P015", 1, 0.0), (f"{game}-ABC-GTE-P015", 2, 1.0), (f"{game}-ABC-GTE-P010", 2, 0.0),
+        (f"{game}-XYZ-GTE-P025", 1, 0.01), (f"{game}-XYZ", 1, 1.0),
+    ]
+    s = spark.createDataFrame([(day(d), x, Decimal(p), 1.0 if "-P" in x else None) for x, d, p in rows], SETTLEMENT + ", line double")
+    found = {r.outcome_code: tuple(r[5:]) for r in oc.line_results(s).collect()}
+    assert found == {None: (3, 5.5, 6.5, False), "ABC": (2, 1.5, 1.0, True), "XYZ": (1, None, 2.5, False)}
+
+
+def test_the_market_calls_a_result_after_its_last_wrong_price(spark):
+    t = trades(
+        spark,
+        ("a.csv", 1, "A", 0, "0.70", 1), ("a.csv", 2, "A", 5, "0.50", 1), ("a.csv", 3, "A", 5, "0.80", 1), ("a.csv", 4, "A", 9, "0.60", 1), ("a.csv", 5, "A", 12, "0.90", 1),
+        ("a.csv", 6, "B", 3, "0.20", 1), ("a.csv", 7, "B", 3, "0.20", 1), ("a.csv", 8, "B", None, "0.90", 1), ("a.csv", 9, "B", 4, None, 1),
+        ("a.csv", 10, "C", 1, "0.90", 1), ("a.csv", 11, "D", 1, "0.90", 1), ("a.csv", 12, "E", 1, "0.90", 1), ("a.csv", 13, "", 1, "0.90", 1),
+    )
+    later = lambda minutes: NIGHT + datetime.timedelta(minutes=minutes)
+    s = [("A", "1.00", later(99)), ("B", "0.00", later(-27)), ("C", "0.00", later(9)), ("D", "0.50", later(9)), ("", "1.00", later(9))]
+    s = spark.createDataFrame([(NIGHT.date(), x, Decimal(p), at) for x, p, at in s], SETTLEMENT + ", settlement_ts timestamp_ntz")
+    found = {r.symbol: r for r in oc.market_call_times(t, s).collect()}
+    assert set(found) == {"A", "B", "C"}
+    assert tuple(found["A"])[1:5] == (True, 5, later(5), later(9)) and round(found["A"].lead_hours, 9) == 1.5
+    assert tuple(found["B"])[1:5] == (False, 2, None, later(3)) and round(found["B"].lead_hours, 9) == -0.5
+    assert (found["C"].called_at, found["C"].lead_hours) == (None, None)
