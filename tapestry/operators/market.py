@@ -226,15 +226,16 @@ def settled_volume_split(m: DataFrame) -> DataFrame:
 
 def annualized_run_rate(
     m: DataFrame,
-    start,
-    end,
+    start=None,
+    end=None,
     basis: str = "notional",
     benchmark_a: float = 1_000_000_000.0,
     benchmark_b: float = 2_300_000_000.0,
 ) -> DataFrame:
     """Daily average and x365 run rate of three measures over an inclusive range.
 
-    The day count is the selected range (at least 1), not the days with data.
+    The day count is the selected range (at least 1), not the days with data; an end that
+    is not given is M's own first or last date.
     pct_a and pct_b compare the basis measure's annual figure with two yearly
     benchmarks, in percent.
     """
@@ -245,16 +246,19 @@ def annualized_run_rate(
         F.coalesce(F.sum("trade_volume"), F.lit(0)).cast("double").alias("contracts"),
         F.coalesce(F.sum("notional_at_price"), F.lit(0)).cast("double").alias("notional"),
         F.coalesce(F.sum("max_notional"), F.lit(0)).cast("double").alias("max_notional"),
+        F.coalesce(F.lit(start).cast("date"), F.min("business_date")).alias("first"),
+        F.coalesce(F.lit(end).cast("date"), F.max("business_date")).alias("last"),
     )
-    days = F.greatest(F.datediff(F.lit(end).cast("date"), F.lit(start).cast("date")) + 1, F.lit(1)).cast("bigint")
+    days = F.greatest(F.datediff("last", "first") + 1, F.lit(1)).cast("bigint")
     long = totals.select(
+        days.alias("days"),
         F.explode(
             F.array(
                 *[F.struct(F.lit(k).alias("measure"), F.col(k).alias("total")) for k in ("contracts", "notional", "max_notional")]
             )
         ).alias("r")
-    ).select("r.measure", "r.total")
-    daily = F.col("total") / days
+    ).select("days", "r.measure", "r.total")
+    daily = F.col("total") / F.col("days")
     annual = daily * 365
 
     def pct(bench: float) -> F.Column:
@@ -262,7 +266,7 @@ def annualized_run_rate(
 
     return long.select(
         "measure",
-        days.alias("days"),
+        "days",
         "total",
         daily.alias("daily"),
         annual.alias("annual"),
@@ -315,23 +319,20 @@ TOP_KS = (1, 5, 10, 25)
 def top_k_share(m: DataFrame) -> DataFrame:
     """Share of traded volume in the 1, 5, 10 and 25 largest contract-days.
 
-    The 25 largest volumes come from a distributed top-k (at most 25 values
-    reach the driver); each share is their prefix sum over the total, so ties
-    cannot change the answer.
+    Counts contract-days per volume first.  The largest volumes and the total both come
+    from these counts, so M is read once; ties cannot change the answer.
     """
-    rows = m.filter(traded())
-    top = [
-        r.trade_volume
-        for r in rows.select("trade_volume").orderBy(F.col("trade_volume").desc()).limit(max(TOP_KS)).collect()
-    ]
-    prefix = {k: sum(top[:k]) for k in TOP_KS}
-    total = rows.agg(F.sum("trade_volume").cast("double").alias("total"))
-    rows = F.array(
-        *[F.struct(F.lit(k).alias("k"), F.lit(float(prefix[k])).alias("top")) for k in TOP_KS]
-    )
-    return total.select(F.col("total"), F.explode(rows).alias("r")).select(
-        F.col("r.k").cast("int").alias("k"),
-        F.when(F.col("total") > 0, F.col("r.top") / F.col("total")).alias("share"),
+    volumes = m.filter(traded()).groupBy("trade_volume").agg(F.count(F.lit(1)).alias("days"))
+    largest = volumes.orderBy(F.col("trade_volume").desc()).limit(max(TOP_KS))
+    total = volumes.agg(F.sum(F.col("trade_volume").cast("decimal(20,0)") * F.col("days")).cast("double").alias("total"))
+    stacked = largest.select("trade_volume", F.least("days", F.lit(max(TOP_KS))).cast("int").alias("days"), F.lit(None).cast("double").alias("total"))
+    stacked = stacked.unionByName(total, allowMissingColumns=True)
+    runs = F.sort_array(F.collect_list(F.when(F.col("days").isNotNull(), F.struct("trade_volume", "days"))), asc=False)
+    one = stacked.agg(F.max("total").alias("total"), F.flatten(F.transform(runs, lambda r: F.array_repeat(r["trade_volume"], r["days"]))).alias("top"))
+    first = lambda k: F.aggregate(F.slice("top", 1, k), F.lit(0).cast("bigint"), lambda a, x: a + x).cast("double")
+    rows = F.array(*[F.struct(F.lit(k).alias("k"), first(k).alias("top")) for k in TOP_KS])
+    return one.select("total", F.explode(rows).alias("r")).select(
+        F.col("r.k").cast("int").alias("k"), F.when(F.col("total") > 0, F.col("r.top") / F.col("total")).alias("share")
     )
 
 

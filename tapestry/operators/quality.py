@@ -102,19 +102,19 @@ def manifest_backlog(manifest: DataFrame, report_files: DataFrame, start, end) -
     )
 
 
-def coverage_gaps(market: DataFrame, settlements: DataFrame, trades: DataFrame, start, end) -> DataFrame:
-    """Calendar days without rows: within M's own first..last span, and per family in [start, end]."""
+def coverage_gaps(market: DataFrame, settlements: DataFrame, trades: DataFrame, start=None, end=None) -> DataFrame:
+    """Calendar days without rows: within M's own first..last span, and per family in [start, end].
+
+    An end that is not given is M's own.
+    """
     m_days = market.select(F.col("business_date").alias("day")).distinct()
-    bounds = market.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi"))
-    m_cal = bounds.filter(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    out = m_cal.join(m_days, "day", "left_anti").select(F.lit("M").alias("family"), "day")
-    if start is not None and end is not None:
-        rng = market.sparkSession.range(1).select(
-            F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("day")
-        )
-        for fam, df in (("S", settlements), ("T", trades)):
-            days = df.select(F.col("report_date").alias("day")).distinct()
-            out = out.unionByName(rng.join(days, "day", "left_anti").select(F.lit(fam).alias("family"), "day"))
+    span = m_days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = lambda lo, hi: span.select(lo.alias("lo"), hi.alias("hi")).filter("lo <= hi").select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    out = calendar(F.col("lo"), F.col("hi")).join(m_days, "day", "left_anti").select(F.lit("M").alias("family"), "day")
+    wanted = calendar(F.coalesce(F.lit(start).cast("date"), "lo"), F.coalesce(F.lit(end).cast("date"), "hi"))
+    for family, rows in (("S", settlements), ("T", trades)):
+        days = rows.select(F.col("report_date").alias("day")).distinct()
+        out = out.unionByName(wanted.join(days, "day", "left_anti").select(F.lit(family).alias("family"), "day"))
     return out
 
 

@@ -20,11 +20,6 @@ def _m(spark: SparkSession, landing_dir: str) -> DataFrame:
     return ReportTables(spark, landing_dir).market
 
 
-def _span(m: DataFrame):
-    row = m.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
-    return row.lo, row.hi
-
-
 def load_market_table(spark: SparkSession, landing_dir: str) -> DataFrame:
     """M with a traded flag (trade_volume > 0)."""
     return _m(spark, landing_dir).withColumn("traded", F.col("trade_volume") > 0)
@@ -163,18 +158,12 @@ FROM m WHERE league IS NOT NULL GROUP BY 1 ORDER BY value DESC, dim_value
 def volume_by_outcome(spark: SparkSession, landing_dir: str, kind: str = "team") -> DataFrame:
     """Traded volume by league and outcome label (verified name first), largest first."""
     rt = ReportTables(spark, landing_dir)
-    labelled = st.attach_verified_names(rt.market, st.verified_names(rt.settlements))
-    return (
-        labelled.filter(
-            (F.col("trade_volume") > 0)
-            & (F.col("outcome_kind") == kind)
-            & F.col("league").isNotNull()
-            & F.col("outcome_label").isNotNull()
-        )
-        .groupBy("league", "outcome_label")
-        .agg(F.sum("trade_volume").cast("bigint").alias("volume"))
-        .orderBy(F.col("volume").desc(), "league", "outcome_label")
-    )
+    players_or_teams = (F.col("trade_volume") > 0) & (F.col("outcome_kind") == kind) & F.col("league").isNotNull()
+    # Summed up per code first, so only the codes meet their names.
+    codes = rt.market.filter(players_or_teams).groupBy("league", "league_raw", "outcome_code", "outcome_name").agg(F.sum("trade_volume").alias("volume"))
+    labelled = st.attach_verified_names(codes, st.verified_names(rt.settlements)).filter(F.col("outcome_label").isNotNull())
+    volumes = labelled.groupBy("league", "outcome_label").agg(F.sum("volume").cast("bigint").alias("volume"))
+    return volumes.orderBy(F.col("volume").desc(), "league", "outcome_label")
 
 
 def line_distribution(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -266,14 +255,7 @@ def annualized_run_rate(
     benchmark_b: float = 2_300_000_000.0,
 ) -> DataFrame:
     """Daily average and yearly run rate over a range (default: M's whole span)."""
-    m = _m(spark, landing_dir)
-    if start is None or end is None:
-        lo, hi = _span(m)
-        start = start if start is not None else lo
-        end = end if end is not None else hi
-    if start is None or end is None:
-        start = end = "1970-01-01"
-    return mk.annualized_run_rate(m, str(start), str(end), basis, benchmark_a, benchmark_b)
+    return mk.annualized_run_rate(_m(spark, landing_dir), start, end, basis, benchmark_a, benchmark_b)
 
 
 ANNUALIZED_RUN_RATE_SQL = (

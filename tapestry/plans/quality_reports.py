@@ -342,12 +342,7 @@ FROM t GROUP BY 1, 2
 def coverage_gaps(spark: SparkSession, landing_dir: str, start=None, end=None) -> DataFrame:
     """Days without data: in M's own span, and per family in [start, end] (default: M's span)."""
     rt = ReportTables(spark, landing_dir)
-    m = rt.market
-    if start is None or end is None:
-        row = m.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi")).first()
-        start = start if start is not None else row.lo
-        end = end if end is not None else row.hi
-    return q.coverage_gaps(m, rt.settlements, rt.trades, start, end)
+    return q.coverage_gaps(rt.market, rt.settlements, rt.trades, start, end)
 
 
 COVERAGE_GAPS_SQL = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tapestry.operators import market as mk
 from tapestry.operators import settlements as st
 from tapestry.operators import trades as tr
+from tapestry.operators.joins import checked_broadcast
 from tapestry.plans.report_sql import REPORT_TABLES_SQL, VERIFIED_NAMES_CTES
 from tapestry.plans.tables import ReportTables
 from tapestry.session import scratch_dir
@@ -310,7 +311,8 @@ BUILD_VERIFIED_NAMES_SQL = REPORT_TABLES_SQL + VERIFIED_NAMES_CTES + "SELECT * F
 def attach_verified_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Each M row's outcome label (verified name, heuristic name or code) and verified flag."""
     rt = ReportTables(spark, landing_dir)
-    labelled = st.attach_verified_names(rt.market, st.verified_names(rt.settlements))
+    # Most rows of M may share one league or have no outcome, so few names are broadcast.
+    labelled = st.attach_verified_names(rt.market, checked_broadcast(st.verified_names(rt.settlements)))
     return labelled.select("business_date", "symbol", "outcome_label", "name_verified")
 
 
