@@ -164,6 +164,10 @@ def verdicts(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
 
 
 def passing(docs: DataFrame, limit: float = LIMIT) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
-    groups = fit(saved(measured(docs), "text-counts"))
-    return judged(measured(docs, whole=True), groups, limit).filter("kept").select("document.*")
+    """The documents that the rules keep, with all their columns.
+
+    Null and empty texts go, repeated rows are judged alike, and an empty table gives no
+    rows.  Each text is measured once and stored beside its counts.
+    """
+    counts = saved(measured(docs, whole=True), "text-counts")
+    return judged(counts, fit(counts), limit).filter("kept").select("document.*")
