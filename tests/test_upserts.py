@@ -34,23 +34,23 @@ def tables(market_rows):
 # Made-up report lines: a repeated key, a correction that drops a key, a blank
 # line, an unreadable date and a padded symbol.
 ROWS = [
-    market_row(DAY1, 1, "20260701", "MLB-WIN-FG-EV1-LARS000", "5"),
-    market_row(DAY1, 2, "20260701", "MLB-WIN-FG-EV1-LARS000", "7"),
-    market_row(DAY2, 1, "2026-07-02", "  MLB-WIN-FG-EV2-LARS000 ", "1,000"),
-    market_row(DAY2, 2, "7/2/2026", "MLB-WIN-FG-EV3-LARS000", "3"),
-    market_row(DAY2, 3, "TBD", "MLB-WIN-FG-EV4-LARS000", "4"),
+    market_row(DAY1, 1, "20260701", "HKY-WIN-FG-EV1-QUIS000", "5"),
+    market_row(DAY1, 2, "20260701", "HKY-WIN-FG-EV1-QUIS000", "7"),
+    market_row(DAY2, 1, "2026-07-02", "  HKY-WIN-FG-EV2-QUIS000 ", "1,000"),
+    market_row(DAY2, 2, "7/2/2026", "HKY-WIN-FG-EV3-QUIS000", "3"),
+    market_row(DAY2, 3, "TBD", "HKY-WIN-FG-EV4-QUIS000", "4"),
     (DAY2, 4, None, "", None, None, None, None, None, None, None),
-    market_row(DAY2_FIX, 1, "20260702", "MLB-WIN-FG-EV2-LARS000", "900"),
+    market_row(DAY2_FIX, 1, "20260702", "HKY-WIN-FG-EV2-QUIS000", "900"),
 ]
 
 
 def test_last_row_wins_and_dropped_keys_survive(spark):
     landing = write_landing(spark, tables(ROWS))
     m = {(r.business_date.isoformat(), r.symbol): r for r in ReportTables(spark, landing).market.collect()}
-    assert m[("2026-07-01", "MLB-WIN-FG-EV1-LARS000")].trade_volume == 7
-    assert m[("2026-07-02", "MLB-WIN-FG-EV2-LARS000")].trade_volume == 900
-    assert m[("2026-07-02", "MLB-WIN-FG-EV2-LARS000")].source_file == DAY2_FIX
-    assert m[("2026-07-02", "MLB-WIN-FG-EV3-LARS000")].trade_volume == 3
+    assert m[("2026-07-01", "HKY-WIN-FG-EV1-QUIS000")].trade_volume == 7
+    assert m[("2026-07-02", "HKY-WIN-FG-EV2-QUIS000")].trade_volume == 900
+    assert m[("2026-07-02", "HKY-WIN-FG-EV2-QUIS000")].source_file == DAY2_FIX
+    assert m[("2026-07-02", "HKY-WIN-FG-EV3-QUIS000")].trade_volume == 3
     assert len(m) == 3
 
 
@@ -117,14 +117,14 @@ def test_reloaded_files_leave_no_old_rows(spark, tmp_path):
 
 
 def test_a_reloaded_older_market_file_wins_and_removes_nothing(spark, tmp_path):
-    store_dir, key = str(tmp_path / "store"), "MLB-WIN-FG-EV2-LARS000"
+    store_dir, key = str(tmp_path / "store"), "HKY-WIN-FG-EV2-QUIS000"
     landing = write_landing(spark, tables(ROWS))
     ij.load_reports(spark, landing, store_dir)
     write_landing(spark, tables([market_row(DAY2, 1, "2026-07-02", key, "40")]), landing)
     ij.load_reports(spark, landing, store_dir, force=True)
     stored = {x: (v, f) for x, v, f in loaded(spark, store_dir, "market", "symbol", "trade_volume", "source_file")}
     assert stored[key] == (40, DAY2)
-    assert set(stored) == {"MLB-WIN-FG-EV1-LARS000", key, "MLB-WIN-FG-EV3-LARS000"}
+    assert set(stored) == {"HKY-WIN-FG-EV1-QUIS000", key, "HKY-WIN-FG-EV3-QUIS000"}
 
 
 def test_an_upsert_reads_only_the_touched_days(spark, tmp_path, monkeypatch):
