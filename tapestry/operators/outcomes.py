@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapestry.functions.clean import MONEY_TYPE
@@ -85,21 +85,17 @@ def line_results(settlements: DataFrame) -> DataFrame:
 def market_call_times(trades: DataFrame, settlements: DataFrame) -> DataFrame:
     """When each contract's price came to the right side of one half for good.
 
-    Trades are first summed up per symbol and moment, whatever their number, so a heavily
-    traded contract reaches the ordered step as one row for each moment of its life.
+    The last wrong trade of each contract is found first and joined back.  Both joins may split
+    a heavily traded contract over several tasks, and all sums begin before their shuffles.
     """
-    priced = trades.filter(F.col("price").isNotNull() & F.col("transaction_ts").isNotNull() & (F.col("symbol") != ""))
-    moments = priced.groupBy("symbol", "transaction_ts").agg(
-        F.count(F.lit(1)).alias("trades"), F.min("price").alias("lowest"), F.max("price").alias("highest")
-    )
+    priced = trades.filter(F.col("price").isNotNull() & F.col("transaction_ts").isNotNull()).select("symbol", "transaction_ts", "price")
     latest = latest_settlements(settlements, "settlement_ts").withColumn("resolved_yes", _resolved()).filter("resolved_yes is not null")
-    rows = moments.join(latest, "symbol")
-    wrong = F.when(F.col("resolved_yes"), F.col("lowest") <= 0.5).otherwise(F.col("highest") >= 0.5)
-    last_wrong = F.max(F.when(wrong, F.col("transaction_ts"))).over(Window.partitionBy("symbol"))
-    rows = rows.withColumn("last_wrong", last_wrong)
+    wrong = F.when(F.col("resolved_yes"), F.col("price") <= 0.5).otherwise(F.col("price") >= 0.5)
+    judged = priced.join(latest.hint("rebalance"), "symbol").select("symbol", "transaction_ts", "resolved_yes", "settlement_ts", wrong.alias("wrong"))
+    turns = judged.groupBy("symbol").agg(F.max(F.when(F.col("wrong"), F.col("transaction_ts"))).alias("last_wrong"))
     later = F.col("last_wrong").isNull() | (F.col("transaction_ts") > F.col("last_wrong"))
-    calls = rows.groupBy("symbol", "resolved_yes", "last_wrong", "settlement_ts").agg(
-        F.sum("trades").alias("trades"), F.min(F.when(later, F.col("transaction_ts"))).alias("called_at")
+    calls = judged.join(turns.hint("rebalance"), "symbol").groupBy("symbol", "resolved_yes", "last_wrong", "settlement_ts").agg(
+        F.count(F.lit(1)).alias("trades"), F.min(F.when(later, F.col("transaction_ts"))).alias("called_at")
     )
     lead = F.col("settlement_ts") - F.col("called_at")
     part = lambda unit: F.extract(F.lit(unit), lead)
