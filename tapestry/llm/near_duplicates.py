@@ -1,10 +1,10 @@
 """Near-duplicate documents by word shingles.
 
 Documents with equal shingle sets form one class at once.  Each class has a MinHash
-signature of 24 values of 16 bits, cut into 6 chunks of 4.  Two signatures that
-differ in at most 11 values agree in all but one value of some chunk, so each chunk
-yields 4 keys, one without each value, and every such pair shares a key.  For sets
-with a similarity of 0.8, more than 11 differences occur less than once in 1,000.
+signature of 32 bands of 6 values, and each band is a key.  Sets with a similarity of
+0.8 share no key less than once in 10,000 times.  Sets with a similarity of 0.1, as
+unrelated texts of one language have, share one less than once in 30,000 times, so
+that groups do not grow together in large tables.
 
 Classes that share keys form candidate groups.  The sets of a group meet in one
 task, which links those that are similar enough by exact intersection.  A group too
@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from tapestry.llm.components import components
 from tapestry.llm.staging import beside, saved
 
-CHUNKS, CHUNK = 6, 4
+BANDS, BAND = 32, 6
 _RANDOM = np.random.RandomState(11)
-FACTORS = _RANDOM.randint(0, 1 << 63, CHUNKS * CHUNK, dtype="u8") | np.uint64(1)
-SHIFTS = _RANDOM.randint(0, 1 << 63, CHUNKS * CHUNK, dtype="u8")
-MIX, MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
+FACTORS = _RANDOM.randint(0, 1 << 63, BANDS * BAND, dtype="u8") | np.uint64(1)
+SHIFTS = _RANDOM.randint(0, 1 << 63, BANDS * BAND, dtype="u8")
+MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles that one task holds of a group, 8 bytes each.
 BLOCK = 2_000_000
 #: Bits, 8 MB of them, that tell which documents are candidates before their texts are read
@@ -86,15 +86,13 @@ def _is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def keys(runs: np.ndarray) -> np.ndarray:
-    """The signature's keys: three 16-bit values below the number of their chunk and gap."""
-    least = np.concatenate([(runs[i : i + 4096, None] * FACTORS + SHIFTS).min(axis=0)[None] for i in range(0, len(runs), 4096)]).min(axis=0)
-    values = ((least * MIX_2) >> np.uint64(48)).reshape(CHUNKS, CHUNK)
-    found = []
-    for gap in range(CHUNK):
-        a, b, c = (values[:, k] for k in range(CHUNK) if k != gap)
-        tag = np.arange(CHUNKS, dtype="u8") * np.uint64(CHUNK) + np.uint64(gap)
-        found.append(tag << np.uint64(48) | a << np.uint64(32) | b << np.uint64(16) | c)
-    return np.concatenate(found).astype("i8")
+    """The signature's keys: a hash of each band's number and values."""
+    least = np.min([(runs[i : i + 512, None] * FACTORS + SHIFTS).min(axis=0) for i in range(0, len(runs), 512)], axis=0)
+    found = np.arange(BANDS, dtype="u8")
+    for values in least.reshape(BANDS, BAND).T:
+        found = (found ^ values) * MIX
+        found ^= found >> np.uint64(29)
+    return found.view("i8")
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
@@ -154,11 +152,13 @@ def _linked(members: DataFrame, similarity: int) -> DataFrame:
 
 def _links(docs: DataFrame, classes: DataFrame, width: int, similarity: int, block: int) -> DataFrame:
     """Links between similar classes, enough to connect each component."""
-    keyed = classes.select("node", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("node").alias("lead"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    candidates = keyed.join(shared, "key").filter("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    groups = components(candidates.distinct()).withColumnRenamed("label", "group")
-    members = classes.select("node", "doc_id", "n_shingles").join(groups, "node")
+    # A short hash stands for each class here; classes with equal ones would only be compared too.
+    short = F.xxhash64("node").alias("short")
+    keyed = classes.select(short, F.explode("keys").alias("key"))
+    shared = keyed.groupBy("key").agg(F.min("short").alias("lead"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    candidates = keyed.join(shared, "key").filter("short != lead").select(F.col("short").alias("a"), F.col("lead").alias("b"))
+    groups = components(candidates.distinct()).withColumnsRenamed({"node": "short", "label": "group"})
+    members = classes.select("node", "doc_id", "n_shingles", short).join(groups, "short").drop("short")
     blocks = members.groupBy("group").agg(F.ceil(F.sum("n_shingles") / block).cast("int").alias("blocks"))
     members = saved(members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")), "candidates")
 

@@ -38,6 +38,16 @@ def test_components_equal_all_pairs(spark, width, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_only_similar_sets_share_keys():
+    rng = np.random.RandomState(3)
+    shared = {}
+    for common in (100, 360):  # of 400 runs each: similarities of 0.14 and 0.82
+        pairs = [np.unique(rng.randint(0, 1 << 48, 800 - common).astype("u8")) for _ in range(300)]
+        keys = [(nd.keys(runs[:400]), nd.keys(runs[400 - common :])) for runs in pairs]
+        shared[common] = sum(bool(set(a) & set(b)) for a, b in keys)
+    assert shared[100] <= 1 and shared[360] == 300
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, gone_id int"
     assert nd.near_duplicates(spark.createDataFrame([], schema)).collect() == []
