@@ -16,15 +16,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _known(labels: DataFrame, label: str) -> DataFrame:
+def known(labels: DataFrame, label: str) -> DataFrame:
     """One row per labelled document that is not held out; of several labels the greatest counts."""
-    known = labels.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    return known.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(label).alias("label"))
+    rows = labels.filter(F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    return rows.groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(label).alias("label"))
 
 
 def share(labels: DataFrame, label: str) -> float | None:
     """The share of documents labelled 1 among those that are not held out."""
-    return _known(labels, label).agg(F.avg("label")).first()[0]
+    return known(labels, label).agg(F.avg("label")).first()[0]
 
 
 def sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[list[str], list[str]]:
@@ -32,8 +32,8 @@ def sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[l
 
     Documents are drawn by a hash of their id, so reruns agree.
     """
-    known = _known(labels, label)
-    first = lambda value: known.filter(F.col("label") == value).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+    rows = known(labels, label)
+    first = lambda value: rows.filter(F.col("label") == value).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
     drawn = F.broadcast(first(0).union(first(1)))
     texts = docs.select("doc_id", "text").join(drawn, F.col("doc_id") == F.col("labelled_id"))
     rows = texts.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label")).collect()

@@ -3,24 +3,31 @@
 A pair of documents, one labelled good and one labelled bad, is a preference.  The
 model gives each document a strength, linear in its text statistics, so that the
 probability of a preference is the logistic function of the difference in strength.
-Only feature differences enter the loss.  A quantile of the learnt strengths becomes
-the threshold between good and bad.
+Only feature differences enter the loss.  Every labelled document takes part: they are
+dealt over small groups, and all pairs of a group are preferences.  A quantile of the
+learnt strengths becomes the threshold between good and bad.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tapestry.llm import labelled, logistic
+from tapestry.llm.staging import saved
 
 THRESHOLD = 0.7
-#: Labelled documents to learn from, for each label, and preferences drawn from them.
-MOST_LABELLED = 4000
-PREFERENCES = 40_000
+#: Documents of the commoner label in a group, and of the rarer one at least, on average.
+COMMON, RARE = 200, 20
+#: Weight of the squared coefficients in the mean loss of a preference.
+RIDGE = 1 / 40_000
+ROUNDS = 25
 MARKS = ["!", "?", "|", "#*%&$<>=+~^_\\{}[]@", "0123456789", ".", ",;:", "()\"'-/", "\n", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _GROUPS = np.zeros((256, len(MARKS)))
 for _k, _mark in enumerate(MARKS):
@@ -42,45 +49,100 @@ def features(text: str) -> list[float]:
     return [*np.sqrt(counts / size), np.sqrt((len(words) - distinct) / n), np.sqrt(follows / n), np.sqrt(loud / n), np.log(length), np.log(n)]
 
 
-@dataclass(frozen=True)
-class Ranking:
-    """Strength is the weighted sum of the features; score is 0.7 at the threshold strength."""
-
-    weights: np.ndarray
-    threshold: float
-
-    def score(self, texts: list[str]) -> list[float]:
-        strength = np.array([features(t) for t in texts]) @ self.weights
-        return logistic.sigmoid(strength - self.threshold + np.log(THRESHOLD / (1 - THRESHOLD))).tolist()
+def measured(docs: DataFrame) -> DataFrame:
+    """doc_id, held_out and features of every row; null texts count as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [features(t.as_py() or "") for t in batch["text"]]
+            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(found, pa.list_(pa.float64()))], names=["doc_id", "held_out", "features"])
+
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), labelled.held_out(F.col("doc_id")).alias("held_out"), "text")
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, features array<double>")
+
+
+def _groups(known: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Groups of good and bad documents; those of the rarer label may be in several groups."""
+    rare = min(counts, key=counts.get)
+    groups = -(-max(counts.values()) // COMMON)
+    copies = min(groups, -(-RARE * groups // counts[rare]))
+    more = F.when(F.col("label") == rare, copies - 1).otherwise(0)
+    dealt = known.withColumn("copy", F.explode(F.sequence(F.lit(0), more)))
+    own = lambda label: F.array_sort(F.collect_list(F.when(F.col("label") == label, F.col("features"))))
+    return dealt.groupBy(F.pmod(F.xxhash64("doc_id") + F.col("copy"), F.lit(groups)).alias("group")).agg(own(0).alias("bad"), own(1).alias("good"))
+
+
+def _weights(groups: DataFrame, spread: np.ndarray) -> np.ndarray:
+    """Newton's method on the mean loss of all preferences; each round sums over the groups."""
+    width = len(spread)
+    weights = np.zeros(width)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 2, width))
+        for batch in batches:
+            for bad, good in zip(batch["bad"].to_pylist(), batch["good"].to_pylist()):
+                if bad and good:
+                    ahead = ((np.array(good)[:, None] - np.array(bad)) / spread).reshape(-1, width)
+                    p = logistic.sigmoid(ahead @ weights)
+                    total[0] += (p - 1) @ ahead
+                    total[1] += len(ahead)
+                    total[2:] += (ahead * (p * (1 - p))[:, None]).T @ ahead
+        yield pa.record_batch([pa.array([total.ravel()], pa.list_(pa.float64()))], names=["sums"])
+
+    for _ in range(ROUNDS):
+        slope, pairs, *curve = np.sum([r.sums for r in groups.mapInArrow(sums, "sums array<double>").collect()], axis=0).reshape(-1, width)
+        step = np.linalg.solve(np.array(curve) / pairs + RIDGE * np.eye(width), slope / pairs + RIDGE * weights)
+        weights = weights - step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights / spread
+
+
+def _strength(weights: np.ndarray) -> Column:
+    return sum((F.get("features", F.lit(k)) * float(w) for k, w in enumerate(weights)), F.lit(0.0))
+
+
+def _threshold(known: DataFrame, counts: dict[int, int], weights: np.ndarray) -> float:
+    """The quantile of the strengths that tells the labels apart best."""
+    known = known.select("label", _strength(weights).alias("strength"))
+    places = np.unique(known.agg(F.percentile_approx("strength", np.linspace(0, 1, 1001).tolist())).first()[0])
+    reached = F.pandas_udf(lambda x: pd.Series(np.searchsorted(places, x, "right")), "long")
+    found = np.zeros((2, len(places) + 1))
+    for label, at, n in known.groupBy("label", reached("strength")).count().collect():
+        found[label, at] = n / counts[label]
+    below = found.cumsum(axis=1)[:, :-1]
+    right = below[0] - below[1]
+    best = places[np.flatnonzero(np.isclose(right, max(right)))]
+    return float((best[0] + best[-1]) / 2)
 
 
-def learn(bad: list[str], good: list[str], preferences: int = PREFERENCES) -> Ranking:
-    """The ranking learnt from preferences of good texts over bad ones.
+def learn(known: DataFrame) -> tuple[np.ndarray, float]:
+    """Weights and threshold strength from the features and label of all labelled documents.
 
-    The threshold is the quantile of the strengths that tells the labels apart best.
-    Without both labels all weights are 0.
+    Without both labels all are 0.
     """
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     width = len(features(""))
-    if not bad or not good:
-        return Ranking(np.zeros(width), 0.0)
-    low, high = (np.array([features(t) for t in texts]) for texts in (bad, good))
-    spread = np.concatenate([low, high]).std(axis=0) + 1e-6
-    draw = np.random.RandomState(5)
-    ahead = (high[draw.randint(len(high), size=preferences)] - low[draw.randint(len(low), size=preferences)]) / spread
-    weights = logistic.fit(ahead, np.ones(preferences)) / spread
-    low, high = low @ weights, high @ weights
-    places = np.quantile(np.concatenate([low, high]), np.linspace(0, 1, 1001))
-    right = [(low < t).mean() + (high >= t).mean() for t in places]
-    best = places[np.flatnonzero(np.isclose(right, max(right)))]
-    return Ranking(weights, float((best[0] + best[-1]) / 2))
+    if len(counts) < 2:
+        return np.zeros(width), 0.0
+    spread = np.array(known.agg(*(F.stddev_pop(F.get("features", F.lit(k))) for k in range(width))).first()) + 1e-6
+    weights = _weights(saved(_groups(known, counts), "preferences"), spread)
+    return weights, _threshold(known, counts, weights)
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, held_out, score and predicted of every document.
 
-    Learns from at most `most` documents of each quality label.  Null texts count as
-    empty and get a score too; repeated rows are scored alike.  An empty table gives
-    no rows.
+    Learns from all documents with a quality label that are not held out.  Each text is
+    measured once.  Null texts count as empty and get a score too; repeated rows are
+    scored alike.  An empty table gives no rows.
     """
-    ranking = learn(*labelled.sample(docs, labels, "quality", most))
-    return labelled.scored(docs, lambda: ranking.score, THRESHOLD)
+    rows = saved(measured(docs), "features")
+    # Of several texts with one id, one counts.
+    known = rows.join(labelled.known(labels, "quality").filter("label in (0, 1)"), F.col("doc_id") == F.col("labelled_id"))
+    known = saved(known.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"), F.min("features").alias("features")), "labelled")
+    weights, threshold = learn(known)
+    # The score is THRESHOLD at the threshold strength.
+    above = _strength(weights) - threshold + float(np.log(THRESHOLD / (1 - THRESHOLD)))
+    scored = rows.select("doc_id", "held_out", (1 / (1 + F.exp(-above))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

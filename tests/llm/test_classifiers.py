@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tapestry.llm import preference_ranking
 from tapestry.llm.preference_ranking import score_quality
 from tapestry.llm.toxicity import score_toxicity
 
@@ -46,3 +47,22 @@ def test_without_rows_or_labels(spark, label, score):
     known = spark.createDataFrame([], f"doc_id long, {label} int")
     assert score(spark.createDataFrame([], DOCS), known).collect() == []
     assert len(score(spark.createDataFrame([(1, "a", "b", 2)], DOCS), known).collect()) == 1
+
+
+def test_every_labelled_document_counts(spark, monkeypatch):
+    """More made-up documents than fit a small sample are all learnt from."""
+    seen = []
+    learn = preference_ranking.learn
+    monkeypatch.setattr(preference_ranking, "learn", lambda known: seen.append(known.count()) or learn(known))
+    ids = range(12_000)
+    docs = spark.createDataFrame([(k, "fine words." if k % 2 else "loud!! words!!", "x", 0) for k in ids], DOCS)
+    known = spark.createDataFrame([(k, k % 2) for k in ids], "doc_id long, quality int")
+    found = score_quality(docs, known).groupBy("held_out").count().collect()
+    assert seen == [next(r["count"] for r in found if not r.held_out)]
+
+
+def test_rare_labels_meet_all_others(spark):
+    rows = [(k, int(k > 1), [float(k)]) for k in range(2000)]
+    known = spark.createDataFrame(rows, "doc_id long, label int, features array<double>")
+    groups = preference_ranking._groups(known, {0: 2, 1: 1998}).collect()
+    assert sum(len(g.good) for g in groups) == 1998 and all(g.bad for g in groups)
