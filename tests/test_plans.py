@@ -6,6 +6,7 @@ from tapestry.plans import breakdown_reports as br
 from tapestry.plans import ingest_jobs as ij
 from tapestry.plans import trade_reports as tr
 from tapestry.plans.tables import ReportTables
+from tapestry.sources.landing import Landing
 
 from .conftest import landing
 
@@ -44,3 +45,13 @@ def test_stored_market_prunes_date_partitions(spark, tmp_path):
     m = spark.read.parquet(f"{store_dir}/market").filter(F.col("business_date") == "2026-06-01")
     plan = plan_of(m)
     assert "PartitionFilters: [isnotnull(business_date" in plan
+
+
+def _optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_landed_rows_are_dealt_without_sorting_them(spark):
+    plan = _optimized(Landing(spark, landing("sf0.001")).tape_rows)
+    # Without an expression, rows are dealt in turn, for which Spark sorts each split.
+    assert "RepartitionByExpression" in plan
