@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tapestry.functions.clean import MONEY_TYPE
 from tapestry.functions.periods import period_of
 from tapestry.functions.symbols import with_decoded_symbol
+from tapestry.operators.ingest import computed_once
 from tapestry.operators.market import zero_filled
 from tapestry.operators.ranking import number_rows
 
@@ -32,10 +33,9 @@ _ROWS = 10**15
 
 
 def _moment(ts: str = "transaction_ts") -> F.Column:
-    """A wall-clock time in microseconds, as an exact decimal."""
+    """A wall-clock time in microseconds, exactly."""
     minutes = (F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)) * 60 + F.minute(ts)
-    seconds = minutes.cast("decimal(18,0)") * 60 + F.expr(f"extract(SECOND FROM {ts})")
-    return (seconds * 1_000_000).cast("decimal(20,0)")
+    return minutes * 60_000_000 + (F.expr(f"extract(SECOND FROM {ts})") * 1_000_000).cast("bigint")
 
 
 def _placed(moment: F.Column) -> F.Column:
@@ -97,7 +97,8 @@ def trade_time_series(t: DataFrame, freq: str = "day") -> DataFrame:
 def trades_by_hour(t: DataFrame) -> DataFrame:
     """Trades and contracts by wall-clock hour of day; idle hours are absent."""
     return (
-        t.filter(F.col("transaction_ts").isNotNull())
+        computed_once(t)
+        .filter(F.col("transaction_ts").isNotNull())
         .groupBy(F.hour("transaction_ts").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("trades"), F.sum("quantity").cast("bigint").alias("contracts"))
         .orderBy("hour")
@@ -111,7 +112,7 @@ def contract_vwap(t: DataFrame, n: int = 25) -> DataFrame:
     a symbol that holds a large share of the tape sends few rows.
     """
     # Trades without a time come last.
-    moment = F.coalesce(_moment(), F.lit(9 * 10**18).cast("decimal(20,0)"))
+    moment = F.coalesce(_moment(), F.lit(9 * 10**18))
     per_file = t.withColumn("_place", _placed(moment)).groupBy("symbol", "league_raw", "market", "source_file").agg(
         F.count(F.lit(1)).alias("trades"),
         F.sum("quantity").alias("contracts"),
@@ -158,7 +159,7 @@ def price_bars(t: DataFrame, minutes: int = 60) -> DataFrame:
     into = F.make_dt_interval(mins=(F.floor(of_day / minutes) * minutes).cast("int"))
     start = F.to_date("transaction_ts").cast("timestamp_ntz") + into
     amount = F.col("quantity").cast("decimal(20,0)")
-    timed = t.filter(F.col("transaction_ts").isNotNull()).withColumns(
+    timed = computed_once(t).filter(F.col("transaction_ts").isNotNull()).withColumns(
         {"bar_start": start, "_place": F.when(F.col("price").isNotNull(), _placed(_moment()))}
     )
     per_file = timed.groupBy("symbol", "bar_start", "source_file").agg(
