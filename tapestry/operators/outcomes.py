@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tapestry.functions.clean import MONEY_TYPE
 from tapestry.functions.symbols import with_decoded_symbol
+from tapestry.operators.ingest import computed_once
 
 # Settlement prices from which a contract counts as resolved YES, and up to which as NO.
 YES, NO = 0.99, 0.01
@@ -88,7 +89,7 @@ def market_call_times(trades: DataFrame, settlements: DataFrame) -> DataFrame:
     The last wrong trade of each contract is found first and joined back.  Both joins may split
     a heavily traded contract over several tasks, and all sums begin before their shuffles.
     """
-    priced = trades.filter(F.col("price").isNotNull() & F.col("transaction_ts").isNotNull()).select("symbol", "transaction_ts", "price")
+    priced = computed_once(trades.select("symbol", "transaction_ts", "price")).dropna(subset=["price", "transaction_ts"])
     latest = latest_settlements(settlements, "settlement_ts").withColumn("resolved_yes", _resolved()).filter("resolved_yes is not null")
     wrong = F.when(F.col("resolved_yes"), F.col("price") <= 0.5).otherwise(F.col("price") >= 0.5)
     judged = priced.join(latest.hint("rebalance"), "symbol").select("symbol", "transaction_ts", "resolved_yes", "settlement_ts", wrong.alias("wrong"))

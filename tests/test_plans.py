@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tapestry.plans import breakdown_reports as br
 from tapestry.plans import ingest_jobs as ij
 from tapestry.plans import trade_reports as tr
-from tapestry.plans.price_reports import price_bars
+from tapestry.plans.price_reports import market_call_times, price_bars
 from tapestry.plans.tables import ReportTables
 from tapestry.sources.landing import Landing
 
@@ -59,7 +59,7 @@ def test_landed_rows_are_dealt_without_sorting_them(spark):
     assert "RepartitionByExpression" in plan
 
 
-@pytest.mark.parametrize("job", [price_bars])
+@pytest.mark.parametrize("job", [price_bars, market_call_times])
 def test_filters_do_not_read_times_again(spark, job):
     filters = [line for line in _optimized(job(spark, landing("sf0.001"))).splitlines() if "Filter " in line]
     assert filters and not [line for line in filters if "regexp_replace" in line and "transaction_time" in line]
