@@ -66,9 +66,12 @@ def _add_to_files(
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     files = _batch_files(landed)
     own = lambda: spark.read.schema(rows.schema).parquet(store.table_path(store_dir, name)).filter(F.col("source_file").isin(files))
-    out, known = rows, store.read_stored(spark, store_dir, name) is not None
-    if known:
+    out, known = rows, False
+    if store.read_stored(spark, store_dir, name) is not None:
         stored = own().filter(~F.col("batch_id").eqNullSafe(batch_id))
+        # Most files land once and whole: without earlier rows nothing is merged or staged.
+        known = bool(stored.take(1))
+    if known:
         again = stored.join(landed.select("source_file", "source_row"), ["source_file", "source_row"], "left_semi")
         kept = stored.join(again.select("source_file").distinct(), "source_file", "left_anti")
         out = rows.unionByName(kept)

@@ -105,3 +105,17 @@ def test_market_files_in_parts_are_logged_whole(spark):
     assert rows_of(log) == rows_of(ingest_log_summary(spark, landing("sf0.001")).filter(F.col("source_file").isin(files)).select(*log.columns))
     flagged = store.read_stored(spark, f"{work}/store", "parse_warnings").select("source_file", "source_row", "warning")
     assert rows_of(flagged) == rows_of(parse_warnings(spark, landing("sf0.001")).filter(F.col("source_file").isin(files)).select(*flagged.columns))
+
+
+def test_new_files_are_written_without_staging(spark, monkeypatch):
+    rt = ReportTables(spark, landing("sf0.001"))
+    files = sorted(r.source_file for r in rt.landing.tape_rows.select("source_file").distinct().collect())[:2]
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/landing")
+    book = CodeBook(rt.landing.code_labels, rt.landing.team_labels)
+    staged, write = [], store.overwrite_partitions
+    monkeypatch.setattr(store, "overwrite_partitions", lambda *a, stage=False: (staged.append(stage), write(*a, stage=stage))[1])
+    for i, name in enumerate(files):
+        _land(rt.landing.tape_rows, [name], f"{work}/landing", 1_600_000_000 + i)
+        fi.start_tape_ingest(spark, f"{work}/landing", f"{work}/store", f"{work}/checkpoint", book).awaitTermination()
+    assert staged == [False] * 4
