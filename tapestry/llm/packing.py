@@ -16,7 +16,8 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from itertools import batched
+from functools import cache
+from itertools import batched, pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,42 +30,96 @@ from tapestry.llm.staging import saved
 
 END_ID = 2
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int"
-_SPACE_RUN = re.compile(r"\s\s")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# A run of letters and digits before a space, a line break or a mark, a run of marks, or any
+# other text up to the next white space.
+_PART = re.compile(
+    r"[ \n]?[A-Za-z0-9À-ÖØ-öø-ɏ]++(?![^ \n.,;:!?#$%&*|<>])|[^\w\s]++(?![^ \n])|[\s\S]+?(?<=\S)(?=[ \n])|[\s\S]+"
+)
+_SPACED_WORD = re.compile(r" \S+")
 _RANKS = 1 << 44
 
 
+def _words(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All texts cut before white space that follows another character, and each text's first word.
+
+    Where a character of several bytes may itself be white space, the text isn't cut.
+    """
+    ends = np.frombuffer(texts.buffers()[1], "<i8")[: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", "u1")[: ends[-1]]
+    starts = np.zeros(len(data) + 1, bool)
+    space, before = (data[3:] == 32) | (data[3:] == 10), data[2:-1] > 32
+    starts[3:-1] = space & before & (data[1:-2] != 0xC2) & ((data[:-3] < 0xE1) | (data[:-3] > 0xE3))
+    starts[ends] = True
+    at = np.flatnonzero(starts)
+    words = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype("<i8")), texts.buffers()[2])
+    return words, np.searchsorted(at, ends)
+
+
 class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit numbers.
 
-    Byte-level BPE never merges across a single space between two words, so a text
-    is encoded word by word and words met before come from a dictionary, which is
-    emptied when it holds `keep` words.
+    Byte-level BPE never merges across the start of white space, nor between a word and the
+    mark behind it.  So each different word of the texts is encoded once, from parts that
+    are kept in a dictionary, which is emptied when it holds `keep` parts.
     """
 
-    def __init__(self, path: str, keep: int = 400_000):
+    def __init__(self, path: str, keep: int = 800_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.keep = keep
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], pieces: set[str], before: str) -> None:
-        new = list(pieces.difference(known))
-        if len(known) + len(new) > self.keep:
-            known.clear()
-            new = list(pieces)
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast([before + x for x in new], add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
+        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        # The byte-level alphabet writes a space as Ġ.
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def _learn(self, parts: set[str]) -> None:
+        new = parts.difference(self.known)
+        if len(self.known) + len(new) > self.keep:
+            self.known.clear()
+            new = parts
+        # Words after one space are encoded many at a time: each begins at the only token with a space.
+        words = [x for x in new if _SPACED_WORD.fullmatch(x)]
+        for own in batched(words, 1000):
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(own)], add_special_tokens=False)[0].ids, "<u4")
+            starts, found = (4 * np.flatnonzero(self.spaced[ids])).tolist(), ids.tobytes()
+            for word, start, end in zip(own, starts, [*starts[1:], len(found)], strict=True):
+                self.known[word] = found[start:end]
+        others = list(new.difference(words))
+        for part, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_SINGLE_SPACE.split(t) if _SPACE_RUN.search(t) else t.split(" ") for t in texts]
-        self._learn(self.first, {x[0] for x in split}, "")
-        self._learn(self.later, set().union(*(x[1:] for x in split)), " ")
-        later = self.later
-        return [self.first[x[0]] + b"".join([later[w] for w in x[1:]]) for x in split]
+        words, first = _words(pa.array(texts, pa.large_string()))
+        words = words.dictionary_encode()
+        parts = [_PART.findall(word) for word in words.dictionary.to_pylist()]
+        self._learn(set().union(*parts))
+        ids_of = self.known.__getitem__
+        ids = pa.array([b"".join(map(ids_of, x)) for x in parts], pa.large_binary()).take(words.indices)
+        ends, data = np.frombuffer(ids.buffers()[1], "<i8")[first].tolist(), memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[start:end]) for start, end in pairwise(ends)]
+
+
+@cache
+def _encoder(path: str) -> TextEncoder:
+    """One encoder for all tasks of a Python worker, which meet the same words."""
+    return TextEncoder(path)
+
+
+def _groups(batch: pa.RecordBatch, most: int = 1 << 24) -> Iterator[tuple[list[int], list[str]]]:
+    """Ids and texts of the rows in groups of about `most` characters."""
+    ids, texts, size = [], [], 0
+    for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+        ids.append(doc_id)
+        texts.append(text.as_py() or "")
+        size += len(texts[-1])
+        if size >= most:
+            yield ids, texts
+            ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
 
 
 def cut(n: int, size: int) -> list[tuple[int, int]]:
@@ -74,11 +129,11 @@ def cut(n: int, size: int) -> list[tuple[int, int]]:
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], path: str, size: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, end = TextEncoder(path), TaskContext.get().partitionId(), END_ID.to_bytes(4, "little")
+    encoder, part, end = _encoder(path), TaskContext.get().partitionId(), END_ID.to_bytes(4, "little")
     for batch in batches:
         rows = []
-        for group in batched(zip(batch["doc_id"].to_pylist(), batch["text"]), 64):
-            for (doc_id, _), ids in zip(group, encoder.encode([text.as_py() or "" for _, text in group])):
+        for doc_ids, texts in _groups(batch):
+            for doc_id, ids in zip(doc_ids, encoder.encode(texts)):
                 ids += end
                 for k, (start, length) in enumerate(cut(len(ids) // 4, size)):
                     rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)]), part))

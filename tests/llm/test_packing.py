@@ -22,6 +22,23 @@ def test_encoder_equals_whole_text_encoding():
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
 
 
+def test_encoder_encodes_each_word_once():
+    encoder = packing.TextEncoder(PATH)
+    marks = [".", ",", "!!", ";", "%", "&&"]
+    words = ["river", "Stone", "café", "x9"]
+    encoder.encode([f"a {w}{m} {w}" for w in words for m in marks])
+    # However many marks follow it, a word is kept once.
+    assert sum(any(w in part for w in words) for part in encoder.known) == len(words)
+
+
+def test_encoder_cuts_at_no_wide_space():
+    whole = Tokenizer.from_file(PATH)
+    rng = np.random.RandomState(5)
+    texts = ["".join(rng.choice(list("aé日 \n\u00a0\u2003\u3000\x85_.'&²"), 40)) for _ in range(400)]
+    found = packing.TextEncoder(PATH).encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_fullest_leaves_the_least_slack(seed):
     rng = np.random.RandomState(seed)
