@@ -3,9 +3,10 @@
 The columns of the exchange's files drift: names are reordered, added, repeated or left
 out from one day to the next, so every file is bound by its own first line.  A file of
 any size is read in splits by many tasks.  A quoted cell may hold line breaks, so a
-split can begin inside a cell: each split counts its quotation marks, the counts of the
-splits before it say whether it begins inside one, and records get their place in the
-file in the same way.  Lines of the same record are joined wherever they were read.
+split can begin inside a cell: each split counts its lines with an odd number of quotation
+marks, the counts of the splits before it say whether it begins inside one, and records get
+their place in the file in the same way.  Lines of the same record are joined wherever they
+were read.
 """
 
 from __future__ import annotations
@@ -39,36 +40,39 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     are records too.  After a mark that is never closed, the rest of the file is one cell.
     """
     lines = spark.read.option("pathGlobFilter", CSV_FILES).option("lineSep", "\n").text(folder)
+    marks = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = lines.select(
-        _file_name(F.col("_metadata.file_name")).alias("source_file"),
+        F.col("_metadata.file_name").alias("path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
-        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("marks"),
+        (marks % 2).alias("odd"),
     )
-    in_split = Window.partitionBy("source_file", "split").orderBy("line")
-    inside = F.coalesce(F.sum("marks").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
-    lines = lines.withColumn("inside", inside)
-    # Records begun so far, if the split begins between cells and if it begins inside one.
-    begun = F.sum(F.lit(1) - F.col("inside")).over(in_split), F.sum("inside").over(in_split)
-    lines = store._stage(lines.withColumns({"begun": begun[0], "begun_inside": begun[1]}), [])
-
-    splits = lines.groupBy("source_file", "split").agg(
-        F.sum("marks").alias("marks"), F.max("begun").alias("begun"), F.max("begun_inside").alias("begun_inside")
-    )
-    before = Window.partitionBy("source_file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("within", F.coalesce(F.sum("marks").over(before), F.lit(0)) % 2)
-    own = F.when(F.col("within") == 0, F.col("begun")).otherwise(F.col("begun_inside"))
-    splits = splits.withColumn("own", own).withColumn("earlier", F.coalesce(F.sum("own").over(before), F.lit(0)))
-
-    placed = lines.join(splits.select("source_file", "split", "within", "earlier"), ["source_file", "split"])
-    number = F.col("earlier") + F.when(F.col("within") == 0, F.col("begun")).otherwise(F.col("begun_inside")) - 1
-    starts_inside = (F.col("within") + F.col("inside")) % 2
-    whole = (starts_inside == 0) & (F.col("marks") % 2 == 0)
-    placed = placed.select("source_file", number.alias("number"), "split", "line", "text", whole.alias("whole"))
+    lines = store._stage(lines, [])
+
+    place = ["path", "split"]
+    splits = lines.groupBy(*place).agg(F.min("line").alias("first"), F.count("*").alias("lines"), F.sum("odd").alias("odds"))
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = store._stage(splits.withColumn("within", F.coalesce(F.sum("odds").over(before), F.lit(0)) % 2), [])
+
+    # Only splits with a cell over several lines need their lines in order; elsewhere each line is a record.
+    in_split = Window.partitionBy(*place).orderBy("line")
+    earlier_odd = F.coalesce(F.sum("odd").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    torn = lines.join(splits.filter("odds > 0 or within = 1").select(*place, "within"), place)
+    torn = torn.withColumn("inside", (F.col("within") + earlier_odd) % 2)
+    torn = store._stage(torn.withColumn("begun", F.sum(F.lit(1) - F.col("inside")).over(in_split)), [])
+
+    splits = splits.join(torn.groupBy(*place).agg(F.max("begun").alias("begun")), place, "left")
+    splits = splits.withColumn("earlier", F.coalesce(F.sum(F.coalesce("begun", "lines")).over(before), F.lit(0)))
+    names = _file_name(F.col("path")).alias("source_file")
+    splits = store._stage(splits.select(*place, names, "first", "earlier", F.col("begun").isNull().alias("plain")), [])
+
+    plain = lines.join(splits.filter("plain"), place).select("source_file", (F.col("earlier") + F.col("line") - F.col("first")).alias("number"), "text")
+    torn = torn.join(splits, place).withColumn("number", F.col("earlier") + F.col("begun") - 1)
+    whole = (F.col("inside") == 0) & (F.col("odd") == 0)
     parts = F.array_sort(F.collect_list(F.struct("split", "line", "text")))
-    joined = placed.filter(~F.col("whole")).groupBy("source_file", "number").agg(F.array_join(F.transform(parts, lambda x: x["text"]), "\n").alias("text"))
-    out = placed.filter("whole").select("source_file", "number", "text").unionByName(joined)
+    joined = torn.filter(~whole).groupBy("source_file", "number").agg(F.array_join(F.transform(parts, lambda x: x["text"]), "\n").alias("text"))
+    out = plain.unionByName(torn.filter(whole).select("source_file", "number", "text")).unionByName(joined)
     # Lines may end in a carriage return and a line feed.
     return out.withColumn("text", F.when(F.endswith("text", F.lit("\r")), F.expr("left(text, length(text) - 1)")).otherwise(F.col("text")))
 
@@ -77,7 +81,8 @@ def _cells(text: Column) -> Column:
     """The cells of a record, exactly as written but for their quotation marks."""
     plain = lambda x: F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
     quoted = lambda x: F.startswith(x, F.lit('"')) & F.endswith(x, F.lit('"')) & (F.length(x) > 1)
-    return F.transform(F.regexp_extract_all(text, F.lit(CELL), F.lit(1)), lambda x: F.when(quoted(x), plain(x)).otherwise(x))
+    cells = F.transform(F.regexp_extract_all(text, F.lit(CELL), F.lit(1)), lambda x: F.when(quoted(x), plain(x)).otherwise(x))
+    return F.when(F.contains(text, F.lit('"')), cells).otherwise(F.split(text, ",", -1))
 
 
 def _places(names: Column, family: Column) -> Column:
@@ -103,11 +108,14 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     text; an empty cell, one that a short record lacks, a column that the header lacks
     and the columns of other families are null.
     """
-    found = store._stage(records(spark, folder), [])
+    found = records(spark, folder)
     family = clean.report_family("source_file")
     headers = found.filter("number = 0").select("source_file", _places(header_names(F.col("text")), family).alias("at"))
-    rows = found.filter("number > 0 and trim(text) != ''").select("source_file", F.col("number").alias("source_row"), _cells(F.col("text")).alias("cells"))
-    rows = rows.filter(F.exists("cells", lambda x: ~clean.is_blank(x))).join(headers, "source_file")
+    headers = store._stage(headers, [])
+    # Any character but white space, commas and quotation marks fills a cell; other records are looked at cell by cell.
+    filled = (F.ltrim("text", F.lit(f'{clean.WHITESPACE},"')) != "") | F.exists(_cells(F.col("text")), lambda x: ~clean.is_blank(x))
+    rows = found.filter("number > 0").filter(filled)
+    rows = rows.select("source_file", F.col("number").alias("source_row"), _cells(F.col("text")).alias("cells")).join(headers, "source_file")
     cell = lambda column: F.nullif(F.get("cells", F.col(f"at.{column}")), F.lit("")).alias(column)
     return rows.select("source_file", "source_row", family.alias("family"), *map(cell, COLUMNS))
 

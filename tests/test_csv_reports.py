@@ -64,3 +64,17 @@ def test_csv_files_can_be_landed_and_loaded(spark, tmp_path):
     assert log == {MARKET: (1, datetime.date(2026, 5, 19)), SETTLED: (0, datetime.date(2026, 5, 19))}
     row = store.read_stored(spark, str(tmp_path / "store"), "market").first()
     assert (row.outcome_name, row.trade_volume) == ("Oslo Otters", 12)
+
+
+def test_lines_outside_long_cells_are_written_once(spark, tmp_path, monkeypatch):
+    (tmp_path / TAPE).write_text("Business Date,Symbol\n" + '20260519,"A,B"\n' * 50)
+    written, stage = [], store._stage
+
+    def staged(df, partition_cols):
+        out = stage(df, partition_cols)
+        written.append(out.count() if "text" in out.columns else 0)
+        return out
+
+    monkeypatch.setattr(store, "_stage", staged)
+    assert len(read(spark, tmp_path)) == 50
+    assert sum(written) == 51
