@@ -49,22 +49,24 @@ def _run(stream: DataFrame, batch_fn, checkpoint: str, available_now: bool) -> S
     return writer.start()
 
 
-def _batch_files(landed: DataFrame) -> list[str]:
-    """Names of the batch's files, as many as one trigger takes."""
-    return [r.source_file for r in landed.select("source_file").distinct().collect()]
+def _batch_files(rows: DataFrame) -> list[str]:
+    """Names of the batch's files, as many as one trigger takes.
+
+    `rows` are the landed ones: their folders name the files, so no cell is read.
+    """
+    return [r.source_file for r in rows.select("source_file").distinct().collect()]
 
 
 def _add_to_files(
-    rows: DataFrame, landed: DataFrame, batch_id: int, store_dir: str, name: str, partition_cols: list[str]
+    rows: DataFrame, landed: DataFrame, files: list[str], batch_id: int, store_dir: str, name: str, partition_cols: list[str]
 ) -> DataFrame:
     """Store a batch's rows beside those that earlier batches stored for the same files.
 
-    `landed` has the source_file and source_row of every line of the batch.  Only the
-    partitions of its files are read and written; returns what they hold now.
+    `landed` has the source_file and source_row of every line of the batch, `files` names
+    its files.  Only their partitions are read and written; returns what they hold now.
     """
     spark = rows.sparkSession
     rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    files = _batch_files(landed)
     own = lambda: spark.read.schema(rows.schema).parquet(store.table_path(store_dir, name)).filter(F.col("source_file").isin(files))
     out, known = rows, False
     if store.read_stored(spark, store_dir, name) is not None:
@@ -91,12 +93,13 @@ def start_tape_ingest(
     """Append each landed tape file to T (and its flagged lines to parse_warnings)."""
 
     def batch(rows: DataFrame, batch_id: int) -> None:
+        landed_files = _batch_files(rows)
         lines = ingest.trade_lines(rows).persist()
         decoded = ingest.decode_and_label(lines.filter(F.col("report_date").isNotNull()), book)
         trades = decoded.select(*ingest.TRADE_COLUMNS)
-        _add_to_files(trades, lines, batch_id, store_dir, "trades", ["report_date", "source_file"])
+        _add_to_files(trades, lines, landed_files, batch_id, store_dir, "trades", ["report_date", "source_file"])
         warnings = q.warning_rows(lines, "report_date", book)
-        _add_to_files(warnings, lines, batch_id, store_dir, "parse_warnings", ["source_file"])
+        _add_to_files(warnings, lines, landed_files, batch_id, store_dir, "parse_warnings", ["source_file"])
         lines.unpersist()
 
     return _run(file_stream(spark, landing_path, "tape_rows", max_files), batch, checkpoint, available_now)
@@ -117,18 +120,19 @@ def start_daily_volume(
     """
 
     def batch(rows: DataFrame, batch_id: int) -> None:
-        lines = ingest.trade_lines(rows).filter(F.col("report_date").isNotNull()).persist()
-        decoded = ingest.decode_and_label(lines, book).select(
+        landed_files = _batch_files(rows)
+        # Nothing is kept in memory: the few columns below cost less to read again.
+        lines = ingest.trade_lines(rows).filter(F.col("report_date").isNotNull())
+        decoded = ingest.decode(lines).select(
             "report_date", "league_raw", "quantity", "notional_at_price", "source_file", "source_row"
         )
-        stored = _add_to_files(decoded, lines, batch_id, store_dir, "daily_volume_lines", ["source_file"])
+        stored = _add_to_files(decoded, lines, landed_files, batch_id, store_dir, "daily_volume_lines", ["source_file"])
         per_file = stored.groupBy("source_file", "report_date", "league_raw").agg(
             F.count(F.lit(1)).alias("trades"),
             F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("contracts"),
             F.coalesce(F.sum("notional_at_price"), F.lit(0)).cast(MONEY_TYPE).alias("notional"),
         )
         store.overwrite_partitions(per_file, store_dir, "daily_volume_by_file", ["source_file"])
-        lines.unpersist()
 
     return _run(file_stream(spark, landing_path, "tape_rows", max_files), batch, checkpoint, available_now)
 
@@ -164,6 +168,7 @@ def start_market_upsert(
     """
 
     def batch(rows: DataFrame, batch_id: int) -> None:
+        landed_files = _batch_files(rows)
         lines = ingest.market_lines(rows).persist()
         dated = lines.filter(F.col("business_date").isNotNull())
         decoded = ingest.decode_and_label(dated, book, outcomes=True).withColumns(
@@ -173,11 +178,11 @@ def start_market_upsert(
             }
         ).select(*ingest.MARKET_COLUMNS)
         store.upsert(decoded, store_dir, "market", ["business_date", "symbol"], "business_date")
-        _add_to_files(q.warning_rows(lines, "business_date", book), lines, batch_id, store_dir, "parse_warnings", ["source_file"])
+        _add_to_files(q.warning_rows(lines, "business_date", book), lines, landed_files, batch_id, store_dir, "parse_warnings", ["source_file"])
         # The log counts a file's lines over all the parts in which it landed.
         checked = ingest.decode_and_label(lines.select("business_date", "symbol", "source_file", "source_row"), book)
         checked = checked.select("business_date", "source_file", "source_row", "parse_ok", "warning")
-        counted = _add_to_files(checked, lines, batch_id, store_dir, "market_lines", ["source_file"])
+        counted = _add_to_files(checked, lines, landed_files, batch_id, store_dir, "market_lines", ["source_file"])
         files = lines.select(F.col("source_file").alias("file_name"), F.lit(1).cast("bigint").alias("byte_size")).distinct()
         log = q.log_from_counts(files, q.file_counts(counted, clean.MARKET, "business_date")).withColumn("ingested_at", F.current_timestamp())
         # One log row per committed file, replaced if the file is replayed.

@@ -47,6 +47,20 @@ def test_tape_stream_with_restart_equals_batch(spark):
     assert rows_of(stored.select(*cols)) == rows_of(rt.trades.select(*cols))
 
 
+def test_daily_volume_stream_keeps_no_lines_in_memory(spark, monkeypatch):
+    rt = ReportTables(spark, landing("sf0.001"))
+    file = rt.landing.tape_rows.first().source_file
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{work}/landing")
+    _land(rt.landing.tape_rows, [file], f"{work}/landing", 1_600_000_000)
+    book = CodeBook(rt.landing.code_labels, rt.landing.team_labels)
+    kept, persist = [], type(rt.trades).persist
+    monkeypatch.setattr(type(rt.trades), "persist", lambda df, *level: (kept.append(df.columns), persist(df, *level))[1])
+    fi.start_daily_volume(spark, f"{work}/landing", f"{work}/store", f"{work}/cp", book).awaitTermination()
+    assert fi.daily_volume(spark, f"{work}/store").count() > 0
+    assert kept == []
+
+
 def test_daily_volume_stream_equals_batch(spark):
     src = landing("sf0.001")
     rt = ReportTables(spark, src)
