@@ -36,6 +36,12 @@ def test_label_lookups_need_no_join(spark):
     assert "Join" not in plan
 
 
+def test_each_code_is_looked_up_once(spark):
+    plan = _optimized(ReportTables(spark, landing("sf0.001")).trades)
+    # A map is searched entry by entry, also to see whether it holds a code.
+    assert plan.count("element_at(") == 3 and "map_contains_key" not in plan and "map_keys" not in plan
+
+
 def test_upsert_limits_rows_before_the_shuffle(spark):
     plan = plan_of(ReportTables(spark, landing("sf0.001")).market)
     assert "WindowGroupLimit" in plan
