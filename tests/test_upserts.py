@@ -143,3 +143,25 @@ def test_an_empty_store_has_an_empty_market_table(spark, tmp_path):
     full = load_market_table(spark, write_landing(spark, tables(ROWS)))
     empty = load_market_table(spark, str(tmp_path))
     assert empty.dtypes == full.dtypes and empty.count() == 0
+
+
+def test_only_days_that_the_store_holds_are_staged(spark, tmp_path, monkeypatch):
+    day = lambda n: datetime.date(2026, 7, n)
+    load = lambda *rows: store.upsert(
+        spark.createDataFrame(rows, "day date, symbol string, source_file string, source_row long"), str(tmp_path), "m", ["day", "symbol"], "day"
+    )
+    stage, staged = store._stage, []
+    monkeypatch.setattr(store, "_stage", lambda df, cols: staged.append(stage(df, cols)) or staged[-1])
+    load((day(1), "A", "f1", 1))
+    load((day(2), "B", "f2", 1))
+    assert not staged
+    load((day(2), "B", "f3", 1), (day(3), "C", "f3", 2))
+    assert [r.symbol for r in staged[0].collect()] == ["B"]
+    assert loaded(spark, str(tmp_path), "m", "symbol", "source_file") == [("A", "f1"), ("B", "f3"), ("C", "f3")]
+
+
+def test_small_files_of_many_reports_are_made_by_several_tasks(spark, tmp_path):
+    rows = spark.createDataFrame([(f"f{i}", i) for i in range(40)], "source_file string, source_row long")
+    store.overwrite_partitions(rows, str(tmp_path), "parse_warnings", ["source_file"])
+    tasks = store.read_stored(spark, str(tmp_path), "parse_warnings").select(F.regexp_extract(F.input_file_name(), "part-([0-9]+)", 1))
+    assert tasks.distinct().count() > 1
