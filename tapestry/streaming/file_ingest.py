@@ -169,19 +169,18 @@ def start_market_upsert(
 
     def batch(rows: DataFrame, batch_id: int) -> None:
         landed_files = _batch_files(rows)
-        lines = ingest.market_lines(rows).persist()
-        dated = lines.filter(F.col("business_date").isNotNull())
-        decoded = ingest.decode_and_label(dated, book, outcomes=True).withColumns(
+        # Decoded once and kept for the three writes.
+        lines = ingest.decode_and_label(ingest.market_lines(rows), book, outcomes=True).withColumns(
             {
                 "notional_at_price": ingest.notional("trade_volume", "settlement_price"),
                 "max_notional": F.col("trade_volume").cast(clean.MONEY_TYPE),
             }
-        ).select(*ingest.MARKET_COLUMNS)
-        store.upsert(decoded, store_dir, "market", ["business_date", "symbol"], "business_date")
-        _add_to_files(q.warning_rows(lines, "business_date", book), lines, landed_files, batch_id, store_dir, "parse_warnings", ["source_file"])
+        ).persist()
+        dated = lines.filter(F.col("business_date").isNotNull()).select(*ingest.MARKET_COLUMNS)
+        store.upsert(dated, store_dir, "market", ["business_date", "symbol"], "business_date")
+        _add_to_files(q.warning_rows(lines, "business_date", None), lines, landed_files, batch_id, store_dir, "parse_warnings", ["source_file"])
         # The log counts a file's lines over all the parts in which it landed.
-        checked = ingest.decode_and_label(lines.select("business_date", "symbol", "source_file", "source_row"), book)
-        checked = checked.select("business_date", "source_file", "source_row", "parse_ok", "warning")
+        checked = lines.select("business_date", "source_file", "source_row", "parse_ok", "warning")
         counted = _add_to_files(checked, lines, landed_files, batch_id, store_dir, "market_lines", ["source_file"])
         files = lines.select(F.col("source_file").alias("file_name"), F.lit(1).cast("bigint").alias("byte_size")).distinct()
         log = q.log_from_counts(files, q.file_counts(counted, clean.MARKET, "business_date")).withColumn("ingested_at", F.current_timestamp())
